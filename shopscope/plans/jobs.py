@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import kpis, trends
+from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence, trends
 from shopscope.plans.store import Store, report_as_of, report_current, report_periods
 
 # ---------------------------------------------------------------- canonical tables
@@ -120,3 +120,176 @@ def refund_lag(spark: SparkSession, location: str) -> DataFrame:
 
 def order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return trends.order_value_quantiles(Store(spark, location).facts())
+
+
+# ---------------------------------------------------------------- customers
+
+
+def top_customers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    store = Store(spark, location)
+    return customers.top_customers(store.facts(), store.customers(), report_current(spark, as_of, range_name))
+
+
+def customer_value(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_value(Store(spark, location).lifetime())
+
+
+def revenue_share(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return customers.revenue_share(Store(spark, location).facts(), report_current(spark, as_of, range_name))
+
+
+def cohort_activity(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    store = Store(spark, location)
+    return customers.cohort_activity(store.facts(), store.lifetime(), report_as_of(spark, as_of))
+
+
+def cohort_retention(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return customers.cohort_retention(cohort_activity(spark, location, as_of))
+
+
+def rfm_customers(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return customers.rfm_customers(Store(spark, location).lifetime(), report_as_of(spark, as_of))
+
+
+def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return customers.rfm_segments(rfm_customers(spark, location, as_of))
+
+
+# ---------------------------------------------------------------- merchandise
+
+
+def _period_lines(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    store = Store(spark, location)
+    period = report_current(spark, as_of, range_name)
+    return merchandise.period_lines(store.facts(), store.orders(), store.items(), period)
+
+
+def top_products(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    lines = _period_lines(spark, location, as_of, range_name)
+    return merchandise.top_products(lines, Store(spark, location).products())
+
+
+def product_daily_sales(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return merchandise.product_daily_sales(_period_lines(spark, location, as_of, range_name))
+
+
+def low_stock_bestsellers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    lines = _period_lines(spark, location, as_of, range_name)
+    return merchandise.low_stock_bestsellers(lines, Store(spark, location).inventory())
+
+
+def product_pairs(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    store = Store(spark, location)
+    return merchandise.product_pairs(
+        store.facts(), store.items(), report_current(spark, as_of, range_name), report_as_of(spark, as_of)
+    )
+
+
+def product_affinity(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    pairs = product_pairs(spark, location, as_of, range_name)
+    return merchandise.product_affinity(pairs, Store(spark, location).products())
+
+
+def inventory_health(spark: SparkSession, location: str) -> DataFrame:
+    return merchandise.inventory_health(Store(spark, location).inventory())
+
+
+# ---------------------------------------------------------------- geography and payments
+
+
+def sales_by_country(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return geo.sales_by_country(Store(spark, location).facts(), report_current(spark, as_of, range_name))
+
+
+def country_labels(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return geo.with_country_labels(sales_by_country(spark, location, as_of, range_name))
+
+
+def sales_by_region(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return geo.sales_by_region(Store(spark, location).facts(), report_current(spark, as_of, range_name))
+
+
+def top_regions_with_rest(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return geo.top_regions_with_rest(sales_by_region(spark, location, as_of, range_name))
+
+
+def region_intensity(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return geo.region_intensity(sales_by_region(spark, location, as_of, range_name))
+
+
+def payment_methods(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return payments.payment_methods(Store(spark, location).facts(), report_current(spark, as_of, range_name))
+
+
+def payment_risk(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return payments.payment_risk(payment_methods(spark, location, as_of, range_name))
+
+
+def payment_risk_by_country(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Refund risk per country and payment code over the last twelve months."""
+    period = report_current(spark, as_of, "12months")
+    return payments.payment_risk_by_country(Store(spark, location).facts(), period)
+
+
+# ---------------------------------------------------------------- funnel and presence
+
+
+def classify_hits(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.classify_hits(Store(spark, location).tracker_hits())
+
+
+def validate_events(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.validate_events(classify_hits(spark, location))
+
+
+def first_events(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.first_events(Store(spark, location).funnel_log())
+
+
+def appended_funnel_events(spark: SparkSession, location: str) -> DataFrame:
+    """Batch form of the funnel ingest: log rows the tracker log adds to the funnel log."""
+    store = Store(spark, location)
+    return funnel.new_funnel_events(funnel.validate_events(funnel.classify_hits(store.tracker_hits())), store.funnel_log())
+
+
+def _full_funnel_log(spark: SparkSession, location: str) -> DataFrame:
+    store = Store(spark, location)
+    return funnel.funnel_log_with(store.funnel_log(), appended_funnel_events(spark, location))
+
+
+def funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return funnel.funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
+
+
+def funnel_dropoff(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    counts = funnel_counts(spark, location, as_of, range_name)
+    return funnel.funnel_dropoff(counts, traffic_kpis(spark, location, as_of, range_name))
+
+
+def daily_funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    return funnel.daily_funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
+
+
+def session_funnel_summary(spark: SparkSession, location: str) -> DataFrame:
+    return funnel.session_funnel_summary(_full_funnel_log(spark, location))
+
+
+def session_presence(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    beats = presence.heartbeats(Store(spark, location).tracker_hits())
+    return presence.session_presence(beats, report_as_of(spark, as_of))
+
+
+def active_sessions(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    return presence.active_sessions(session_presence(spark, location, as_of))
+
+
+def live_count_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Active sessions every 20 s from the start of the as-of month to the as-of time."""
+    at = report_as_of(spark, as_of)
+    month_start = at.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    beats = presence.heartbeats(Store(spark, location).tracker_hits())
+    return presence.live_count_series(beats, month_start, at)
+
+
+def approx_daily_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return presence.approx_daily_sessions(Store(spark, location).tracker_hits())
