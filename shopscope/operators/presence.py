@@ -57,23 +57,38 @@ def live_count_series(
 ) -> DataFrame:
     """Active sessions at every epoch-aligned tick from ``start`` to ``end``, zero-filled.
 
-    A heartbeat at second ``s`` counts at each tick ``t`` with ``t - ttl <= s <= t``: it
-    is expanded to those ticks (at most ``ttl / every + 1``) after reducing the log to
-    distinct (session, second). Counting distinct sessions per tick then needs no
-    per-session window.
+    A heartbeat at second ``s`` counts at each tick ``t`` with ``t - ttl <= s <= t``.
+    """
+    secs = beats.select("session_id", _epoch(F.col("ts")).alias("s"))
+    return live_count_series_from_seconds(secs, start, end, every, ttl)
+
+
+def live_count_series_from_seconds(
+    secs: DataFrame,
+    start: datetime,
+    end: datetime,
+    every: int = SAMPLE_EVERY_SECONDS,
+    ttl: int = PRESENCE_TTL_SECONDS,
+) -> DataFrame:
+    """The tick series from (session, epoch second) rows.
+
+    Rows are reduced to distinct (session, second), then each is expanded to the ticks
+    it counts at (at most ``ttl / every + 1``), so counting distinct sessions per tick
+    needs no per-session window and no session is gathered in one task.
     """
     first_tick = -(-int(_utc_epoch(start)) // every)
     last_tick = int(_utc_epoch(end)) // every
-    secs = beats.select("session_id", _epoch(F.col("ts")).alias("s")).distinct()
     lo = F.ceil(F.col("s") / every)
     hi = F.floor((F.col("s") + ttl) / every)
     ticks = (
-        secs.select("session_id", F.explode(F.sequence(lo, hi)).alias("k"))
+        secs.select("session_id", "s")
+        .distinct()
+        .select("session_id", F.explode(F.sequence(lo, hi)).alias("k"))
         .filter(F.col("k").between(first_tick, last_tick))
         .groupBy("k")
         .agg(F.count_distinct("session_id").alias("active_sessions"))
     )
-    grid = beats.sparkSession.range(first_tick, last_tick + 1).withColumnRenamed("id", "k")
+    grid = secs.sparkSession.range(first_tick, last_tick + 1).withColumnRenamed("id", "k")
     return (
         grid.join(ticks, "k", "left")
         .select(

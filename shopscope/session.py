@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Report semantics are defined on UTC instants: calendar days, months and hours are
@@ -28,16 +31,22 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Iterative jobs cut their lineage there. The folder must be set by whoever runs the
-    session; a job never invents a machine-local one.
+    Iterative jobs cut their lineage there and streaming jobs keep their state and
+    outputs under it. On a cluster the setting must come from whoever runs the
+    session; only a local-mode session without it gets a fresh temporary folder.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-        )
-    return folder
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared checkpoint folder")
+        folder = tempfile.mkdtemp(prefix="shopscope-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/shopscope-runs/{job}/{uuid.uuid4().hex}"
