@@ -8,12 +8,16 @@ extracts as ``{table}.parquet``. Report jobs take an optional ``as_of`` and ``ra
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence, trends
+from shopscope.operators import customers, funnel, geo, identity, kpis, merchandise, payments, presence, risk_model, trends
 from shopscope.plans.store import Store, report_as_of, report_current, report_periods
+from shopscope.sources import reconcile
+from shopscope.sources.orders import newest_versions
 
 # ---------------------------------------------------------------- canonical tables
 
@@ -293,3 +297,34 @@ def live_count_series(spark: SparkSession, location: str, as_of=None) -> DataFra
 
 def approx_daily_sessions(spark: SparkSession, location: str) -> DataFrame:
     return presence.approx_daily_sessions(Store(spark, location).tracker_hits())
+
+
+# ---------------------------------------------------------------- identities, risk, layouts
+
+
+def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Customer ids and emails grouped into connected identities through shared orders."""
+    store = Store(spark, location)
+    newest = newest_versions(
+        store.raw("shop_orders").select("id", "type", "status", "parent_order_id", "date_created_gmt",
+                                        "date_updated_gmt", "total_amount", "customer_id", "billing_email")
+    )
+    return identity.identity_groups(newest)
+
+
+REFUND_MODEL_CUTOFF = datetime(2024, 10, 1)
+REFUND_SCORE_END = datetime(2024, 11, 30, 23, 59, 59)
+
+
+def refund_risk_model(spark: SparkSession, location: str, cutoff=REFUND_MODEL_CUTOFF, score_end=REFUND_SCORE_END) -> DataFrame:
+    """Train on orders before ``cutoff`` and score the valid orders from ``cutoff`` to ``score_end``."""
+    store = Store(spark, location)
+    features = risk_model.order_features(store.facts(), store.items())
+    model = risk_model.train_refund_model(features, cutoff)
+    return risk_model.score_orders(model, features, cutoff, score_end)
+
+
+def layout_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose typed and legacy copies disagree or exist in one layout only."""
+    store = Store(spark, location)
+    return reconcile.layout_reconciliation(store.orders(), store.legacy_orders())

@@ -17,7 +17,6 @@ ORDERS_SCHEMA = (
     "total decimal(26,8), customer_id bigint, email string, country string, state string, "
     "payment_method string, payment_title string, has_billing_address boolean"
 )
-ORDER_COLUMNS = [c.strip().split(" ")[0] for c in ORDERS_SCHEMA.split(",")]
 
 PAYMENT_KEYS = ["_payment_method", "_payment_method_title"]
 LEGACY_ORDER_KEYS = [
@@ -30,6 +29,12 @@ LEGACY_ORDER_KEYS = [
     "_payment_method_title",
 ]
 ORDER_POST_TYPES = ["shop_order", "shop_order_refund"]
+# Version order of an extract row: newest update, then larger total, larger status, then
+# the remaining canonical fields so that the pick never depends on row order.
+VERSION_ORDER = [
+    "date_updated_gmt", "total_amount", "status", "type", "parent_order_id", "date_created_gmt", "customer_id",
+    "billing_email",
+]
 
 
 def pivot_meta(meta: DataFrame, entity: str, keys: list[str]) -> DataFrame:
@@ -54,10 +59,10 @@ def newest_versions(shop_orders: DataFrame) -> DataFrame:
     deterministic. A grouped ``max`` of a struct aggregates partially before the
     shuffle, so repeated ids never gather in one task before being reduced.
     """
-    order_cols = ["date_updated_gmt", "total_amount", "status"]
+    order_cols = [c for c in VERSION_ORDER if c in shop_orders.columns]
     rest = [c for c in shop_orders.columns if c not in order_cols and c != "id"]
     newest = shop_orders.groupBy("id").agg(F.max(F.struct(*order_cols, *rest)).alias("v"))
-    return newest.select("id", *[F.col(f"v.{c}").alias(c) for c in order_cols + rest])
+    return newest.select("id", *[F.col(f"v.{c}").alias(c) for c in shop_orders.columns if c != "id"])
 
 
 def billing_addresses(order_addresses: DataFrame) -> DataFrame:

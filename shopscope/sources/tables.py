@@ -7,6 +7,8 @@ and push filters into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -49,6 +51,11 @@ SCHEMAS = {
 }
 
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL schema string (commas inside type parentheses ignored)."""
+    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", ddl)]
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
