@@ -42,7 +42,7 @@ def top_customers(facts: DataFrame, customers: DataFrame, period: Period, k: int
     """Top buyers of the period by net spend, grouped by (customer id, email).
 
     The display name is the user's trimmed full name, else the email, else 'Guest'.
-    Only the ``k`` winners are looked up in the users table.
+    Users are joined after the top-k, so the join has ``k`` rows on the left.
     """
     spend = (
         facts.filter(period.contains(F.col("created_at")))
@@ -51,8 +51,7 @@ def top_customers(facts: DataFrame, customers: DataFrame, period: Period, k: int
     )
     order = [F.col("total_spend").desc(), F.col("customer_id").asc_nulls_last(), F.col("email").asc_nulls_last()]
     top = rank_top(spend, order, k)
-    # The semi join keeps only the k winners' user rows; the broadcast side is k ids.
-    names = customers.join(F.broadcast(top.select("customer_id").filter("customer_id > 0")), "customer_id", "left_semi")
+    names = customers.select("customer_id", "first_name", "last_name")
     full = strip_ws(F.concat_ws(" ", F.coalesce("first_name", F.lit("")), F.coalesce("last_name", F.lit(""))))
     name = (
         F.when((F.col("customer_id") > 0) & F.col("has_user") & (full != ""), full)

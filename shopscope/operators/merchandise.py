@@ -50,15 +50,15 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
-    """Product rows of a handful of ids; the broadcast side is bounded by the top-k size."""
-    return products.join(F.broadcast(ids.distinct()), "product_id", "left_semi")
-
-
 def top_products(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    """Top products by signed revenue with name, price, thumbnail and share of the leader."""
+    """Top products by signed revenue with name, price, thumbnail and share of the leader.
+
+    The ``k`` winners are joined to the product dimension after the top-k; adaptive
+    execution broadcasts the dimension when its measured size allows, else it is a
+    sort-merge join against ``k`` rows.
+    """
     top = rank_top(product_totals(lines), [F.col("revenue").desc(), F.col("product_id").asc()], k)
-    info = _lookup_products(products, top.select("product_id")).select("product_id", "name", "price", "thumbnail")
+    info = products.select("product_id", "name", "price", "thumbnail")
     leader = F.first("revenue").over(Window.orderBy("rank"))
     return (
         top.join(info, "product_id", "left")
@@ -141,13 +141,7 @@ def product_affinity(
     candidates = pairs.orderBy(*ordered)
     if candidate_limit is not None:
         candidates = candidates.limit(candidate_limit)
-        ids = candidates.select(F.col("product_a").alias("product_id")).unionByName(
-            candidates.select(F.col("product_b").alias("product_id"))
-        )
-        catalog = _lookup_products(products, ids)
-    else:
-        catalog = products
-    parent = catalog.select(
+    parent = products.select(
         "product_id", F.when(F.col("parent_id") > 0, F.col("parent_id")).otherwise(F.col("product_id")).alias("parent")
     )
     pa = parent.select(F.col("product_id").alias("product_a"), F.col("parent").alias("parent_a"))
@@ -164,10 +158,8 @@ def product_affinity(
         .agg(F.sum("pair_count").cast("bigint").alias("pair_count"))
     )
     top = rank_top(folded, [F.col("pair_count").desc(), F.col("product_a_id").asc(), F.col("product_b_id").asc()], k)
-    ids = top.select(F.col("product_a_id").alias("product_id")).unionByName(top.select(F.col("product_b_id").alias("product_id")))
-    names = _lookup_products(products, ids).select("product_id", "name")
-    na = names.select(F.col("product_id").alias("product_a_id"), F.col("name").alias("product_a_name"))
-    nb = names.select(F.col("product_id").alias("product_b_id"), F.col("name").alias("product_b_name"))
+    na = products.select(F.col("product_id").alias("product_a_id"), F.col("name").alias("product_a_name"))
+    nb = products.select(F.col("product_id").alias("product_b_id"), F.col("name").alias("product_b_name"))
     return (
         top.join(na, "product_a_id", "left")
         .join(nb, "product_b_id", "left")

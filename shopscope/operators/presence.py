@@ -12,8 +12,9 @@ from shopscope.functions.text import normalise_token
 
 PRESENCE_TTL_SECONDS = 300
 SAMPLE_EVERY_SECONDS = 20
-# Relative standard deviation of the distinct-session sketch (HyperLogLog++).
-APPROX_SESSIONS_RSD = 0.005
+# log2 of the number of buckets of the distinct-session sketch (HLL): 2^16 buckets give
+# about 0.4% relative standard error.
+APPROX_SESSIONS_LG_K = 16
 
 
 def heartbeats(hits: DataFrame) -> DataFrame:
@@ -103,16 +104,16 @@ def _utc_epoch(value: datetime) -> float:
     return (value - datetime(1970, 1, 1)).total_seconds()
 
 
-def approx_daily_sessions(hits: DataFrame, rsd: float = APPROX_SESSIONS_RSD) -> DataFrame:
+def approx_daily_sessions(hits: DataFrame, lg_k: int = APPROX_SESSIONS_LG_K) -> DataFrame:
     """Approximate distinct normalised sessions per UTC day, every action counted.
 
-    HyperLogLog++ sketches merge across partitions, so a day never gathers its session
-    ids in one task.
+    Each partition builds an HLL sketch per day and sketches merge across the shuffle,
+    so a day never gathers its session ids in one task.
     """
     return (
         hits.select(F.to_date("received_at").alias("day"), normalise_token(F.col("session_id")).alias("session_id"))
         .filter(F.col("session_id") != "")
         .groupBy("day")
-        .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("approx_sessions"))
         .orderBy("day")
     )
