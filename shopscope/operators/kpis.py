@@ -207,7 +207,11 @@ def kpi_sparklines(timeline: DataFrame, traffic: DataFrame) -> DataFrame:
     """
     sessions = F.coalesce("sessions", F.lit(0).cast("bigint"))
     bounced = F.coalesce("bounced", F.lit(0).cast("bigint"))
-    aov = F.when(F.col("orders") > 0, F.round(F.col("sales") / F.col("orders"), 2)).otherwise(F.lit(0))
+    # sales / orders to cents, half away from zero, in exact integer arithmetic (sales >= 0).
+    units = F.lit(1_000_000)
+    scaled = (F.col("sales") * F.lit(100_000_000)).cast("decimal(38,0)")
+    cents = F.floor((F.lit(2) * scaled + F.col("orders") * units) / (F.lit(2) * F.col("orders") * units))
+    aov = F.when(F.col("orders") > 0, cents.cast("decimal(38,0)") / F.lit(100)).otherwise(F.lit(0))
     return (
         timeline.join(traffic, "day", "left")
         .select(

@@ -318,3 +318,368 @@ REFERENCE_SQL = {
     "session_presence": SESSION_PRESENCE_SQL,
     "active_sessions": ACTIVE_SESSIONS_SQL,
 }
+
+
+def _with(*fragments: str) -> str:
+    return "WITH " + ",".join(fragments)
+
+
+SALES_KPIS_CTE = """
+sales_kpis AS (
+  SELECT p.period,
+         CAST(greatest(coalesce(sum(f.total), 0) - coalesce(sum(f.refund), 0), 0) AS DECIMAL(38,8)) AS sales,
+         count(f.order_id) AS orders
+  FROM periods p LEFT JOIN facts f ON f.created_at BETWEEN p.p_start AND p.p_end
+  GROUP BY p.period
+)"""
+
+TRAFFIC_CTE = VISITS_CTE + """,
+traffic AS (
+  SELECT p.period, count(v.visit_id) AS sessions,
+         CASE WHEN count(v.visit_id) > 0 THEN 100.0::DOUBLE * count_if(v.hits <= 1) / count(v.visit_id) ELSE 0.0 END
+           AS bounce_rate
+  FROM periods p LEFT JOIN visits v ON v.last_visit BETWEEN p.p_start AND p.p_end
+  GROUP BY p.period
+)"""
+
+CONVERSION_RATE_SQL = _with(FACTS_CTE, SALES_KPIS_CTE, TRAFFIC_CTE) + """
+SELECT period, CASE WHEN sessions > 0 THEN 100.0::DOUBLE * orders / sessions ELSE 0.0 END AS conversion_rate
+FROM sales_kpis JOIN traffic USING (period)"""
+
+KPI_CHANGE_SQL = _with(FACTS_CTE, SALES_KPIS_CTE, TRAFFIC_CTE) + """,
+w AS (
+  SELECT period, CAST(sales AS DOUBLE) AS sales, CAST(orders AS DOUBLE) AS orders,
+         CASE WHEN orders > 0 THEN CAST(sales AS DOUBLE) / orders ELSE 0.0 END AS aov,
+         CAST(sessions AS DOUBLE) AS sessions, bounce_rate,
+         CASE WHEN sessions > 0 THEN 100.0::DOUBLE * orders / sessions ELSE 0.0 END AS conversion_rate
+  FROM sales_kpis JOIN traffic USING (period)
+),
+l AS (UNPIVOT w ON sales, orders, aov, sessions, bounce_rate, conversion_rate INTO NAME metric VALUE value),
+c AS (
+  SELECT metric, coalesce(max(value) FILTER (WHERE period = 'current'), 0.0) AS current_value,
+         coalesce(max(value) FILTER (WHERE period = 'previous'), 0.0) AS previous_value
+  FROM l GROUP BY metric
+),
+d AS (
+  SELECT *, CASE WHEN previous_value > 0 THEN (current_value - previous_value) / previous_value * 100.0
+                 WHEN current_value > 0 THEN 100.0 ELSE 0.0 END AS pct_change
+  FROM c
+)
+SELECT metric, current_value, previous_value, pct_change,
+       CASE WHEN pct_change > 0.01 THEN (CASE WHEN metric = 'bounce_rate' THEN 'negative' ELSE 'positive' END)
+            WHEN pct_change < -0.01 THEN (CASE WHEN metric = 'bounce_rate' THEN 'positive' ELSE 'negative' END)
+            ELSE 'neutral' END AS status
+FROM d"""
+
+RANGE_BOUNDS_CTE = """
+bounds AS (
+  SELECT "range", period, CAST(s AS TIMESTAMP) AS "start", CAST(e AS TIMESTAMP) AS "end" FROM (VALUES
+    ('7days', 'current', '2024-12-25 00:00:00', '2024-12-31 23:59:59'),
+    ('7days', 'previous', '2024-12-18 00:00:00', '2024-12-24 23:59:59'),
+    ('30days', 'current', '2024-12-02 00:00:00', '2024-12-31 23:59:59'),
+    ('30days', 'previous', '2024-11-02 00:00:00', '2024-12-01 23:59:59'),
+    ('90days', 'current', '2024-10-03 00:00:00', '2024-12-31 23:59:59'),
+    ('90days', 'previous', '2024-07-05 00:00:00', '2024-10-02 23:59:59'),
+    ('6months', 'current', '2024-07-05 00:00:00', '2024-12-31 23:59:59'),
+    ('6months', 'previous', '2024-01-07 00:00:00', '2024-07-04 23:59:59'),
+    ('12months', 'current', '2024-01-02 00:00:00', '2024-12-31 23:59:59'),
+    ('12months', 'previous', '2023-01-02 00:00:00', '2024-01-01 23:59:59'),
+    ('alltime', 'current', '2000-01-01 00:00:00', '2024-12-31 23:59:59')
+  ) AS t("range", period, s, e)
+)"""
+
+RANGE_KPIS_SQL = _with(FACTS_CTE, RANGE_BOUNDS_CTE) + """
+SELECT b."range", b.period, b."start", b."end",
+       CAST(greatest(coalesce(sum(f.total), 0) - coalesce(sum(f.refund), 0), 0) AS DECIMAL(38,8)) AS sales,
+       count(f.order_id) AS orders,
+       CASE WHEN count(f.order_id) > 0
+            THEN CAST(greatest(coalesce(sum(f.total), 0) - coalesce(sum(f.refund), 0), 0) AS DOUBLE) / count(f.order_id)
+            ELSE 0.0 END AS aov
+FROM bounds b LEFT JOIN facts f ON f.created_at BETWEEN b."start" AND b."end"
+GROUP BY ALL"""
+
+KPI_SPARKLINES_SQL = _with(FACTS_CTE, VISITS_CTE) + """,
+t AS (
+  SELECT CAST(created_at AS DATE) AS day,
+         CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
+  FROM facts WHERE created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """ GROUP BY 1
+),
+v AS (
+  SELECT CAST(last_visit AS DATE) AS day, count(*) AS sessions, count_if(hits <= 1) AS bounced
+  FROM visits WHERE last_visit BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """ GROUP BY 1
+)
+SELECT t.day, CAST(round(t.sales, 2) AS DECIMAL(38,2)) AS sales, t.orders,
+       CAST(CAST((2 * CAST(t.sales * 100000000 AS HUGEINT) + t.orders * 1000000) // (2 * t.orders * 1000000) AS DECIMAL(38,0))
+            / 100 AS DECIMAL(38,2)) AS aov,
+       coalesce(v.sessions, 0) AS sessions,
+       """ + _pct_counts("coalesce(v.bounced, 0)", "coalesce(v.sessions, 0)") + """ AS bounce,
+       """ + _pct_counts("t.orders", "coalesce(v.sessions, 0)") + """ AS conversion
+FROM t LEFT JOIN v USING (day) ORDER BY t.day"""
+
+TOP_CUSTOMERS_SQL = _with(FACTS_CTE) + """,
+g AS (
+  SELECT customer_id, email, count(*) AS orders, CAST(coalesce(sum(net), 0) AS DECIMAL(38,8)) AS total_spend
+  FROM facts WHERE created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+  GROUP BY customer_id, email
+),
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id ASC NULLS LAST, email ASC NULLS LAST) AS INTEGER)
+           AS rank
+  FROM g ORDER BY rank LIMIT 5
+)
+SELECT t.rank, t.customer_id, t.email,
+       CASE WHEN t.customer_id > 0 AND u.ID IS NOT NULL
+                 AND regexp_replace(coalesce(u.first_name, '') || ' ' || coalesce(u.last_name, ''), '^\\s+|\\s+$', '', 'g') <> ''
+            THEN regexp_replace(coalesce(u.first_name, '') || ' ' || coalesce(u.last_name, ''), '^\\s+|\\s+$', '', 'g')
+            WHEN t.email IS NOT NULL AND t.email <> '' THEN t.email
+            ELSE 'Guest' END AS name,
+       t.orders, t.total_spend
+FROM top t LEFT JOIN shop_users u ON u.ID = t.customer_id
+ORDER BY t.rank"""
+
+ITEMS_CTE = r"""
+im AS (
+  SELECT order_item_id,
+         max(meta_value) FILTER (WHERE meta_key = '_product_id') AS pid,
+         max(meta_value) FILTER (WHERE meta_key = '_variation_id') AS vid,
+         max(meta_value) FILTER (WHERE meta_key = '_qty') AS qty,
+         max(meta_value) FILTER (WHERE meta_key = '_line_total') AS lt
+  FROM line_item_meta WHERE meta_key IN ('_product_id', '_variation_id', '_qty', '_line_total')
+  GROUP BY order_item_id
+),
+items AS (
+  SELECT li.order_item_id AS item_id, li.order_id,
+         CASE WHEN regexp_full_match(trim(im.pid, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(im.pid, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS BIGINT) END AS product_id,
+         coalesce(CASE WHEN regexp_full_match(trim(im.vid, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(im.vid, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS BIGINT) END, 0) AS variation_id,
+         CASE WHEN regexp_full_match(trim(im.qty, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(im.qty, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS BIGINT) END AS quantity,
+         CASE WHEN regexp_full_match(trim(im.lt, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(trim(im.lt, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS DECIMAL(26,8)) END AS line_total
+  FROM line_items li JOIN im ON im.order_item_id = li.order_item_id
+  WHERE li.order_item_type = 'line_item'
+)"""
+
+ORDER_ITEMS_INGEST_SQL = _with(ITEMS_CTE) + "\nSELECT * FROM items WHERE product_id IS NOT NULL"
+
+PRODUCTS_CTE = r"""
+pm AS (
+  SELECT post_id,
+         max(meta_value) FILTER (WHERE meta_key = '_price') AS price,
+         max(meta_value) FILTER (WHERE meta_key = '_thumbnail_id') AS thumb
+  FROM post_meta WHERE meta_key IN ('_price', '_thumbnail_id') GROUP BY post_id
+),
+products AS (
+  SELECT p.ID AS product_id, p.post_parent AS parent_id, p.post_title AS name,
+         CASE WHEN regexp_full_match(trim(pm.price, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(trim(pm.price, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS DECIMAL(26,8)) END AS price,
+         CASE WHEN pm.thumb <> '' THEN pm.thumb END AS thumbnail
+  FROM store_posts p LEFT JOIN pm ON pm.post_id = p.ID
+  WHERE p.post_type IN ('product', 'product_variation')
+)"""
+
+PRODUCTS_INGEST_SQL = _with(PRODUCTS_CTE) + "\nSELECT * FROM products"
+
+LINES_CTE = """
+period_orders AS (
+  SELECT order_id, CAST(created_at AS DATE) AS day FROM facts
+  WHERE created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+  UNION ALL
+  SELECT o.order_id, CAST(f.created_at AS DATE) AS day
+  FROM orders o JOIN facts f ON f.order_id = o.parent_order_id
+  WHERE o.type = 'shop_order_refund' AND f.created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+),
+lines AS (
+  SELECT i.*, po.day FROM items i JOIN period_orders po USING (order_id)
+  WHERE i.line_total IS NOT NULL AND i.product_id IS NOT NULL
+),
+product_totals AS (
+  SELECT product_id, CAST(sum(line_total) AS DECIMAL(38,8)) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+  FROM lines GROUP BY product_id
+)"""
+
+TOP_PRODUCTS_SQL = _with(FACTS_CTE, ITEMS_CTE, PRODUCTS_CTE, LINES_CTE) + """,
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank
+  FROM product_totals ORDER BY rank LIMIT 5
+)
+SELECT t.rank, t.product_id, coalesce(p.name, 'Unknown product') AS name, t.revenue, t.quantity, p.price, p.thumbnail,
+       """ + _pct_money("t.revenue", "first(t.revenue) OVER (ORDER BY t.rank)") + """ AS pct_of_top
+FROM top t LEFT JOIN products p USING (product_id)
+ORDER BY t.rank"""
+
+PRODUCT_DAILY_SALES_SQL = _with(FACTS_CTE, ITEMS_CTE, LINES_CTE) + """
+SELECT day, product_id, CAST(sum(line_total) AS DECIMAL(38,8)) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       count(*) AS lines
+FROM lines GROUP BY day, product_id ORDER BY day, product_id"""
+
+LOW_STOCK_BESTSELLERS_SQL = _with(FACTS_CTE, ITEMS_CTE, LINES_CTE) + """
+SELECT t.product_id, t.quantity, t.revenue, s.stock_status, s.stock_quantity
+FROM product_totals t JOIN stock_lookup s USING (product_id)
+WHERE t.quantity > 0
+  AND (s.stock_status IN ('outofstock', 'onbackorder') OR (s.stock_quantity IS NOT NULL AND s.stock_quantity <= 2))"""
+
+PAIRS_CTE = """
+baskets AS (
+  SELECT i.order_id, i.product_id, min(i.item_id) AS min_item, max(i.item_id) AS max_item
+  FROM items i JOIN facts f ON f.order_id = i.order_id
+  WHERE i.product_id IS NOT NULL AND f.created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+  GROUP BY i.order_id, i.product_id
+),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_count
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id AND a.min_item < b.max_item
+  GROUP BY 1, 2
+)"""
+
+PRODUCT_PAIRS_SQL = _with(FACTS_CTE, ITEMS_CTE, PAIRS_CTE) + "\nSELECT * FROM pairs"
+
+PRODUCT_AFFINITY_SQL = _with(FACTS_CTE, ITEMS_CTE, PAIRS_CTE, PRODUCTS_CTE) + """,
+cand AS (SELECT * FROM pairs ORDER BY pair_count DESC, product_a, product_b LIMIT 15),
+folded AS (
+  SELECT least(coalesce(CASE WHEN pa.parent_id > 0 THEN pa.parent_id ELSE pa.product_id END, c.product_a),
+               coalesce(CASE WHEN pb.parent_id > 0 THEN pb.parent_id ELSE pb.product_id END, c.product_b)) AS product_a_id,
+         greatest(coalesce(CASE WHEN pa.parent_id > 0 THEN pa.parent_id ELSE pa.product_id END, c.product_a),
+               coalesce(CASE WHEN pb.parent_id > 0 THEN pb.parent_id ELSE pb.product_id END, c.product_b)) AS product_b_id,
+         c.pair_count
+  FROM cand c LEFT JOIN products pa ON pa.product_id = c.product_a LEFT JOIN products pb ON pb.product_id = c.product_b
+),
+g AS (SELECT product_a_id, product_b_id, CAST(sum(pair_count) AS BIGINT) AS pair_count FROM folded GROUP BY 1, 2),
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY pair_count DESC, product_a_id, product_b_id) AS INTEGER) AS rank
+  FROM g ORDER BY rank LIMIT 5
+)
+SELECT t.rank, t.product_a_id, coalesce(na.name, 'Unknown product') AS product_a_name,
+       t.product_b_id, coalesce(nb.name, 'Unknown product') AS product_b_name, t.pair_count
+FROM top t LEFT JOIN products na ON na.product_id = t.product_a_id LEFT JOIN products nb ON nb.product_id = t.product_b_id
+ORDER BY t.rank"""
+
+REGION_ALIASES_CTE = """
+aliases AS (
+  SELECT alias, 'EG-' || target AS code FROM (VALUES
+    ('C', 'C'), ('ALX', 'ALX'), ('GZ', 'GZ'), ('QAL', 'QAL'), ('DK', 'DK'), ('BH', 'BH'), ('FYM', 'FYM'), ('GH', 'GH'),
+    ('KB', 'KB'), ('IS', 'IS'), ('SUZ', 'SUZ'), ('PTS', 'PTS'), ('ASW', 'ASW'), ('AST', 'AST'), ('BNS', 'BNS'),
+    ('DA', 'DA'), ('KSH', 'KSH'), ('LX', 'LX'), ('MN', 'MN'), ('MS', 'MS'), ('NS', 'NS'), ('SHG', 'SHG'), ('SHR', 'SHR'),
+    ('SS', 'SS'), ('WAD', 'WAD'), ('BA', 'BA'), ('QNA', 'QNA'), ('KH', 'C')
+  ) AS t(alias, target)
+),
+region_sales AS (
+  SELECT coalesce(a.code, 'OTHER') AS code,
+         CAST(coalesce(sum(f.total), 0) - sum(f.refund) AS DECIMAL(38,8)) AS sales, count(*) AS orders
+  FROM facts f LEFT JOIN aliases a ON a.alias = upper(f.state)
+  WHERE f.created_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+    AND upper(regexp_replace(f.country, '^\\s+|\\s+$', '', 'g')) = 'EG'
+  GROUP BY 1
+  HAVING coalesce(a.code, 'OTHER') <> 'OTHER' OR coalesce(sum(f.total), 0) - sum(f.refund) > 0
+),
+ranked_regions AS (
+  SELECT CAST(row_number() OVER (ORDER BY sales DESC, code) AS INTEGER) AS rank, code, sales, orders FROM region_sales
+)"""
+
+TOP_REGIONS_WITH_REST_SQL = _with(FACTS_CTE, REGION_ALIASES_CTE) + """
+SELECT rank, code, sales FROM ranked_regions WHERE rank <= 4
+UNION ALL
+SELECT 5, 'REST', CAST(sum(sales) AS DECIMAL(38,8)) FROM ranked_regions WHERE rank > 4
+HAVING count(*) > 0 AND sum(sales) > 0"""
+
+REGION_INTENSITY_SQL = _with(FACTS_CTE, REGION_ALIASES_CTE) + """,
+regions AS (SELECT DISTINCT code FROM aliases),
+m AS (SELECT max(sales) AS top FROM region_sales),
+z AS (
+  SELECT r.code, coalesce(s.sales, CAST(0 AS DECIMAL(38,8))) AS sales, coalesce(s.orders, 0) AS orders,
+         CASE WHEN m.top > 0 THEN CAST(coalesce(s.sales, 0) AS DOUBLE) / CAST(m.top AS DOUBLE) ELSE 0.0 END AS ratio
+  FROM regions r LEFT JOIN region_sales s USING (code), m
+)
+SELECT code, sales, orders, ratio,
+       CAST(CASE WHEN ratio > 0.75 THEN 4 WHEN ratio > 0.4 THEN 3 WHEN ratio > 0.15 THEN 2 WHEN ratio > 0 THEN 1 ELSE 0 END
+            AS INTEGER) AS tier
+FROM z"""
+
+COUNTRY_NAMES_CTE = """
+country_names AS (
+  SELECT * FROM (VALUES ('EG'), ('SA'), ('AE'), ('KW'), ('QA'), ('OM'), ('BH'), ('JO'), ('IQ'), ('LB'), ('LY'),
+                        ('MA'), ('DZ'), ('TN'), ('SD'), ('YE'), ('US'), ('GB'), ('CA'), ('DE'), ('FR'), ('TR')) AS t(code)
+)"""
+
+PAYMENT_RISK_SQL = PAYMENT_METHODS_SQL.replace(
+    "\nSELECT CAST(row_number()", ",\npm AS (SELECT CAST(row_number()", 1
+).replace("FROM g ORDER BY rank", "FROM g)") + """
+SELECT *, (lower(code) LIKE '%cod%' OR contains(title, 'عند الاستلام')) AS is_cod,
+       CASE WHEN refund_rate > 15 THEN 'high' WHEN refund_rate > 5 THEN 'medium' ELSE 'low' END AS risk
+FROM pm ORDER BY rank"""
+
+PAYMENT_RISK_BY_COUNTRY_SQL = _with(FACTS_CTE) + """,
+g AS (
+  SELECT """ + _COUNTRY + " AS country_code, " + _PAY_CODE + """ AS payment_code, count(*) AS orders,
+         count_if(status = 'wc-refunded' OR has_refund) AS refunds
+  FROM facts WHERE created_at BETWEEN TIMESTAMP '2024-01-02 00:00:00' AND """ + CURRENT_END + """
+  GROUP BY 1, 2
+),
+r AS (SELECT *, """ + _pct_counts("refunds", "orders") + """ AS refund_rate FROM g)
+SELECT country_code, payment_code, orders, refunds, refund_rate, lower(payment_code) LIKE '%cod%' AS is_cod,
+       CASE WHEN refund_rate > 15 THEN 'high' WHEN refund_rate > 5 THEN 'medium' ELSE 'low' END AS risk
+FROM r ORDER BY country_code, payment_code"""
+
+LEGACY_ORDERS_CTE = r"""
+lm AS (
+  SELECT post_id,
+         max(meta_value) FILTER (WHERE meta_key = '_order_total') AS t,
+         max(meta_value) FILTER (WHERE meta_key = '_customer_user') AS cu,
+         max(meta_value) FILTER (WHERE meta_key = '_billing_email') AS em,
+         max(meta_value) FILTER (WHERE meta_key = '_billing_country') AS country,
+         max(meta_value) FILTER (WHERE meta_key = '_billing_state') AS state,
+         max(meta_value) FILTER (WHERE meta_key = '_payment_method') AS payment_method,
+         max(meta_value) FILTER (WHERE meta_key = '_payment_method_title') AS payment_title
+  FROM post_meta GROUP BY post_id
+),
+legacy AS (
+  SELECT p.ID AS order_id, p.post_type AS type, p.post_status AS status, p.post_parent AS parent_order_id,
+         timezone('UTC', p.post_date_gmt) AS created_at,
+         CASE WHEN regexp_full_match(trim(lm.t, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(trim(lm.t, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS DECIMAL(26,8)) END AS total,
+         coalesce(CASE WHEN regexp_full_match(trim(lm.cu, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(lm.cu, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS BIGINT) END, 0) AS customer_id,
+         lower(regexp_replace(lm.em, '^\s+|\s+$', '', 'g')) AS email,
+         lm.country, lm.state, lm.payment_method, lm.payment_title, true AS has_billing_address
+  FROM store_posts p LEFT JOIN lm ON lm.post_id = p.ID
+  WHERE p.post_type IN ('shop_order', 'shop_order_refund')
+)"""
+
+ORDERS_LEGACY_INGEST_SQL = _with(LEGACY_ORDERS_CTE) + "\nSELECT * FROM legacy"
+
+LAYOUT_RECONCILIATION_SQL = _with(ORDERS_CTE, LEGACY_ORDERS_CTE) + """
+SELECT coalesce(t.order_id, l.order_id) AS order_id,
+       CASE WHEN l.order_id IS NULL THEN 'missing_legacy' WHEN t.order_id IS NULL THEN 'missing_typed' ELSE 'mismatch' END
+         AS issue,
+       t.status AS typed_status, l.status AS legacy_status, t.total AS typed_total, l.total AS legacy_total
+FROM orders t FULL OUTER JOIN legacy l ON l.order_id = t.order_id
+WHERE l.order_id IS NULL OR t.order_id IS NULL
+   OR t.type IS DISTINCT FROM l.type OR t.status IS DISTINCT FROM l.status
+   OR t.parent_order_id IS DISTINCT FROM l.parent_order_id OR t.customer_id IS DISTINCT FROM l.customer_id
+   OR t.total IS DISTINCT FROM l.total
+ORDER BY 1"""
+
+VISITS_INGEST_SQL = "SELECT ID AS visit_id, last_visit - INTERVAL 3 HOUR AS last_visit, hits FROM visitor_stats"
+
+REFERENCE_SQL.update({
+    "conversion_rate": CONVERSION_RATE_SQL,
+    "kpi_change": KPI_CHANGE_SQL,
+    "range_kpis": RANGE_KPIS_SQL,
+    "kpi_sparklines": KPI_SPARKLINES_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "order_items_ingest": ORDER_ITEMS_INGEST_SQL,
+    "products_ingest": PRODUCTS_INGEST_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "product_daily_sales": PRODUCT_DAILY_SALES_SQL,
+    "low_stock_bestsellers": LOW_STOCK_BESTSELLERS_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
+    "product_affinity": PRODUCT_AFFINITY_SQL,
+    "top_regions_with_rest": TOP_REGIONS_WITH_REST_SQL,
+    "region_intensity": REGION_INTENSITY_SQL,
+    "payment_risk": PAYMENT_RISK_SQL,
+    "payment_risk_by_country": PAYMENT_RISK_BY_COUNTRY_SQL,
+    "orders_legacy_ingest": ORDERS_LEGACY_INGEST_SQL,
+    "layout_reconciliation": LAYOUT_RECONCILIATION_SQL,
+    "visits_ingest": VISITS_INGEST_SQL,
+})
