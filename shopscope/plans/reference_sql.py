@@ -598,8 +598,11 @@ FROM z"""
 
 COUNTRY_NAMES_CTE = """
 country_names AS (
-  SELECT * FROM (VALUES ('EG'), ('SA'), ('AE'), ('KW'), ('QA'), ('OM'), ('BH'), ('JO'), ('IQ'), ('LB'), ('LY'),
-                        ('MA'), ('DZ'), ('TN'), ('SD'), ('YE'), ('US'), ('GB'), ('CA'), ('DE'), ('FR'), ('TR')) AS t(code)
+  SELECT * FROM (VALUES ('EG', 'Egypt'), ('SA', 'Saudi Arabia'), ('AE', 'United Arab Emirates'), ('KW', 'Kuwait'),
+                        ('QA', 'Qatar'), ('OM', 'Oman'), ('BH', 'Bahrain'), ('JO', 'Jordan'), ('IQ', 'Iraq'),
+                        ('LB', 'Lebanon'), ('LY', 'Libya'), ('MA', 'Morocco'), ('DZ', 'Algeria'), ('TN', 'Tunisia'),
+                        ('SD', 'Sudan'), ('YE', 'Yemen'), ('US', 'United States'), ('GB', 'United Kingdom'),
+                        ('CA', 'Canada'), ('DE', 'Germany'), ('FR', 'France'), ('TR', 'Turkey')) AS t(code, name)
 )"""
 
 PAYMENT_RISK_SQL = PAYMENT_METHODS_SQL.replace(
@@ -683,3 +686,171 @@ REFERENCE_SQL.update({
     "layout_reconciliation": LAYOUT_RECONCILIATION_SQL,
     "visits_ingest": VISITS_INGEST_SQL,
 })
+
+REGION_NAMES_CTE = """
+region_names AS (
+  SELECT 'EG-' || alias AS code, name FROM (VALUES
+    ('C', 'Cairo'), ('ALX', 'Alexandria'), ('GZ', 'Giza'), ('QAL', 'Qalyubia'), ('DK', 'Dakahlia'), ('BH', 'Beheira'),
+    ('FYM', 'Faiyum'), ('GH', 'Gharbia'), ('KB', 'Monufia'), ('IS', 'Ismailia'), ('SUZ', 'Suez'), ('PTS', 'Port Said'),
+    ('ASW', 'Aswan'), ('AST', 'Asyut'), ('BNS', 'Beni Suef'), ('DA', 'Damietta'), ('KSH', 'Kafr el-Sheikh'),
+    ('LX', 'Luxor'), ('MN', 'Minya'), ('MS', 'Matrouh'), ('NS', 'North Sinai'), ('SHG', 'Sohag'), ('SHR', 'Sharqia'),
+    ('SS', 'South Sinai'), ('WAD', 'New Valley'), ('BA', 'Red Sea'), ('QNA', 'Qena')
+  ) AS t(alias, name)
+)"""
+
+SALES_BY_REGION_SQL = _with(FACTS_CTE, REGION_ALIASES_CTE, REGION_NAMES_CTE) + """
+SELECT r.rank, r.code, coalesce(n.name, 'OTHER') AS name, r.sales, r.orders
+FROM ranked_regions r LEFT JOIN region_names n USING (code) ORDER BY r.rank"""
+
+COUNTRY_LABELS_SQL = SALES_BY_COUNTRY_SQL.replace(
+    "\nSELECT CAST(row_number()", ",\nsc AS (SELECT CAST(row_number()", 1
+).replace("FROM g ORDER BY rank", "FROM g)") + ", " + COUNTRY_NAMES_CTE.strip() + """
+SELECT sc.rank, sc.code,
+       CASE WHEN sc.code = 'OTHER' THEN 'Unspecified' ELSE coalesce(cn.name, sc.code) END AS name,
+       CASE WHEN regexp_full_match(sc.code, '[A-Z]{2}')
+            THEN chr(127397 + ascii(substr(sc.code, 1, 1))) || chr(127397 + ascii(substr(sc.code, 2, 1)))
+            ELSE chr(127760) END AS flag,
+       sc.sales, sc.orders, sc.percentage
+FROM sc LEFT JOIN country_names cn USING (code) ORDER BY sc.rank"""
+
+HITS_CTE = """
+hits AS (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM tracker_hits),
+classified AS (
+  SELECT id, session_id, 'view_session' AS event_type, 'server' AS origin, received_at AS created_at
+  FROM hits WHERE action = 'page_view' AND NOT is_admin
+  UNION ALL
+  SELECT id, session_id, 'begin_checkout', 'server', received_at
+  FROM hits WHERE action = 'page_view' AND NOT is_admin AND page = 'checkout'
+  UNION ALL SELECT id, session_id, 'add_to_cart', 'server', received_at FROM hits WHERE action = 'cart_add'
+  UNION ALL SELECT id, session_id, 'purchase', 'server', received_at FROM hits WHERE action = 'thank_you'
+  UNION ALL SELECT id, session_id, 'add_shipping_info', 'client', received_at FROM hits WHERE action = 'shipping_choice'
+  UNION ALL SELECT id, session_id, 'add_payment_info', 'client', received_at FROM hits WHERE action = 'payment_choice'
+  UNION ALL SELECT id, session_id, event_type, 'client', received_at FROM hits WHERE action = 'client_event'
+),
+validated AS (
+  SELECT id, s AS session_id, t AS event_type, origin, created_at,
+         CASE WHEN s = '' THEN 'empty_session'
+              WHEN origin = 'client' AND t NOT IN ('add_to_cart', 'add_shipping_info', 'add_payment_info') THEN 'not_allowed'
+         END AS reject_reason
+  FROM (
+    SELECT *, coalesce(regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g'), '') AS s,
+              coalesce(regexp_replace(lower(event_type), '[^a-z0-9_-]', '', 'g'), '') AS t
+    FROM classified)
+),
+logged AS (
+  SELECT DISTINCT coalesce(regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g'), '') AS session_id,
+         coalesce(regexp_replace(lower(event_type), '[^a-z0-9_-]', '', 'g'), '') AS event_type
+  FROM funnel_log
+),
+appended AS (
+  SELECT id, session_id, event_type, CAST(date_trunc('second', created_at) + INTERVAL 3 HOUR AS TIMESTAMP) AS created_at
+  FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY v.session_id, v.event_type ORDER BY v.created_at, v.id) AS rn
+    FROM validated v ANTI JOIN logged l ON l.session_id = v.session_id AND l.event_type = v.event_type
+    WHERE v.reject_reason IS NULL)
+  WHERE rn = 1
+),
+full_log AS (
+  SELECT id, session_id, event_type, created_at FROM funnel_log UNION ALL SELECT * FROM appended
+),
+steps AS (
+  SELECT * FROM (VALUES (1, 'view_session'), (2, 'add_to_cart'), (3, 'begin_checkout'), (4, 'add_shipping_info'),
+                        (5, 'add_payment_info'), (6, 'purchase')) AS t(step, event_type)
+),
+step_events AS (
+  SELECT l.session_id, s.step, s.event_type, l.created_at - INTERVAL 3 HOUR AS utc_at
+  FROM full_log l JOIN steps s USING (event_type)
+)"""
+
+CLASSIFY_HITS_SQL = _with(HITS_CTE) + "\nSELECT * FROM classified"
+
+VALIDATE_EVENTS_SQL = _with(HITS_CTE) + "\nSELECT * FROM validated"
+
+FUNNEL_EVENT_INGEST_SQL = _with(HITS_CTE) + "\nSELECT * FROM appended"
+
+FUNNEL_COUNTS_CTE = """
+funnel_counts AS (
+  SELECT s.step, s.event_type, count(DISTINCT e.session_id) AS sessions
+  FROM steps s LEFT JOIN step_events e ON e.event_type = s.event_type
+    AND e.utc_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """
+  GROUP BY s.step, s.event_type
+)"""
+
+FUNNEL_COUNTS_SQL = _with(HITS_CTE, FUNNEL_COUNTS_CTE) + "\nSELECT * FROM funnel_counts ORDER BY step"
+
+FUNNEL_DROPOFF_SQL = _with(FACTS_CTE, TRAFFIC_CTE, HITS_CTE, FUNNEL_COUNTS_CTE) + """,
+b AS (
+  SELECT fc.*, lag(fc.sessions) OVER (ORDER BY fc.step) AS prev,
+         CASE WHEN (SELECT sessions FROM traffic WHERE period = 'current') > 0
+                   THEN (SELECT sessions FROM traffic WHERE period = 'current')
+              WHEN max(fc.sessions) FILTER (WHERE fc.step = 1) OVER () > 0
+                   THEN max(fc.sessions) FILTER (WHERE fc.step = 1) OVER ()
+              ELSE 1 END AS base
+  FROM funnel_counts fc
+)
+SELECT step, event_type, sessions, """ + _pct_counts("sessions", "base") + """ AS pct_of_total,
+       CASE WHEN prev > 0 THEN """ + _pct_counts("prev - sessions", "prev") + """ ELSE 0.0 END AS drop_off
+FROM b ORDER BY step"""
+
+DAILY_FUNNEL_COUNTS_SQL = _with(HITS_CTE) + """,
+ev AS (SELECT *, CAST(utc_at AS DATE) AS day FROM step_events WHERE utc_at BETWEEN """ + CURRENT_START + " AND " + CURRENT_END + """),
+days AS (SELECT DISTINCT day FROM ev)
+SELECT d.day, s.step, s.event_type, count(DISTINCT e.session_id) AS sessions
+FROM days d CROSS JOIN steps s LEFT JOIN ev e ON e.day = d.day AND e.event_type = s.event_type
+GROUP BY d.day, s.step, s.event_type ORDER BY d.day, s.step"""
+
+SESSION_FUNNEL_SUMMARY_SQL = _with(HITS_CTE) + """
+SELECT session_id,
+       min(utc_at) FILTER (WHERE step = 1) AS first_view, min(utc_at) FILTER (WHERE step = 2) AS first_cart,
+       min(utc_at) FILTER (WHERE step = 3) AS first_checkout, min(utc_at) FILTER (WHERE step = 4) AS first_shipping,
+       min(utc_at) FILTER (WHERE step = 5) AS first_payment, min(utc_at) FILTER (WHERE step = 6) AS first_purchase,
+       CAST(max(step) AS INTEGER) AS deepest_step, CAST(count(DISTINCT step) AS INTEGER) AS steps_reached
+FROM step_events GROUP BY session_id"""
+
+LIVE_COUNT_SERIES_SQL = """
+WITH beats AS (
+  SELECT DISTINCT regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id,
+         epoch(date_trunc('second', timezone('UTC', received_at)))::BIGINT AS s
+  FROM tracker_hits WHERE action = 'heartbeat'
+),
+ticks AS (
+  SELECT k FROM range(CAST(epoch(TIMESTAMP '2024-12-01 00:00:00') AS BIGINT) // 20,
+                      CAST(epoch(TIMESTAMP '2024-12-31 23:59:40') AS BIGINT) // 20 + 1) t(k)
+),
+hit_ticks AS (
+  SELECT session_id, unnest(range(CAST(ceil(s / 20.0) AS BIGINT), CAST(floor((s + 300) / 20.0) AS BIGINT) + 1)) AS k
+  FROM beats WHERE session_id <> ''
+),
+counts AS (SELECT k, count(DISTINCT session_id) AS n FROM hit_ticks GROUP BY k)
+SELECT make_timestamp(t.k * 20 * 1000000) AS tick, coalesce(c.n, 0) AS active_sessions
+FROM ticks t LEFT JOIN counts c USING (k) ORDER BY tick"""
+
+DAILY_SALES_STREAM_SQL = _with(FACTS_CTE) + """
+SELECT CAST(created_at AS DATE) AS day,
+       CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
+FROM facts GROUP BY 1 ORDER BY 1"""
+
+HEARTBEAT_PRESENCE_STREAM_SQL = """
+WITH beats AS (
+  SELECT regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id,
+         date_trunc('second', timezone('UTC', received_at)) AS ts
+  FROM tracker_hits WHERE action = 'heartbeat'
+),
+latest AS (SELECT session_id, max(ts) AS last_seen FROM beats WHERE session_id <> '' GROUP BY session_id)
+SELECT session_id, last_seen FROM latest
+WHERE last_seen >= (SELECT max(ts) FROM beats WHERE session_id <> '') - INTERVAL 300 SECOND"""
+
+REFERENCE_SQL.update({
+    "sales_by_region": SALES_BY_REGION_SQL,
+    "country_labels": COUNTRY_LABELS_SQL,
+    "classify_hits": CLASSIFY_HITS_SQL,
+    "validate_events": VALIDATE_EVENTS_SQL,
+    "funnel_event_ingest": FUNNEL_EVENT_INGEST_SQL,
+    "funnel_counts": FUNNEL_COUNTS_SQL,
+    "funnel_dropoff": FUNNEL_DROPOFF_SQL,
+    "daily_funnel_counts": DAILY_FUNNEL_COUNTS_SQL,
+    "session_funnel_summary": SESSION_FUNNEL_SUMMARY_SQL,
+    "live_count_series": LIVE_COUNT_SERIES_SQL,
+    "daily_sales_stream": DAILY_SALES_STREAM_SQL,
+    "heartbeat_presence_stream": HEARTBEAT_PRESENCE_STREAM_SQL,
+})
