@@ -54,6 +54,13 @@ class Store:
     def facts(self) -> DataFrame:
         return self._memo("facts", lambda: facts_ops.order_facts(self.orders()))
 
+    def share_facts(self) -> DataFrame:
+        """Persist the facts and the customer rollup so several reports reuse them."""
+        facts = facts_ops.persist_facts(self.facts())
+        self._cache["facts"] = facts
+        self._cache["lifetime"] = facts_ops.persist_facts(facts_ops.customer_lifetime(facts))
+        return facts
+
     def lifetime(self) -> DataFrame:
         return self._memo("lifetime", lambda: facts_ops.customer_lifetime(self.facts()))
 
