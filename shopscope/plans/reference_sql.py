@@ -828,7 +828,7 @@ FROM ticks t LEFT JOIN counts c USING (k) ORDER BY tick"""
 DAILY_SALES_STREAM_SQL = _with(FACTS_CTE) + """
 SELECT CAST(created_at AS DATE) AS day,
        CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
-FROM facts GROUP BY 1 ORDER BY 1"""
+FROM facts WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 HEARTBEAT_PRESENCE_STREAM_SQL = """
 WITH beats AS (
