@@ -151,15 +151,19 @@ def funnel_dropoff(counts: DataFrame, traffic: DataFrame) -> DataFrame:
     ``traffic`` holds the current period's ``sessions`` (one row). The base is those
     sessions if positive, else step 1's sessions if positive, else 1.
     """
-    visits = traffic.filter(F.col("period") == "current").select("period", F.col("sessions").alias("visits"))
-    # Six rows: global windows here are free.
+    # Six step rows plus the one visits row: global windows here are free.
+    visits = traffic.filter(F.col("period") == "current").select(
+        F.lit(0).cast("int").alias("step"), F.lit(None).cast("string").alias("event_type"),
+        F.col("sessions").cast("bigint").alias("sessions"), F.lit(True).alias("is_visits"),
+    )
+    rows = counts.select("step", "event_type", F.col("sessions").cast("bigint").alias("sessions"),
+                         F.lit(False).alias("is_visits")).unionByName(visits)
     everything = Window.partitionBy(F.lit(1))
     by_step = Window.orderBy("step")
-    first = F.max(F.when(F.col("step") == 1, F.col("sessions"))).over(everything)
     with_base = (
-        counts.withColumn("period", F.lit("current"))
-        .join(visits, "period", "left")
-        .withColumn("first", first)
+        rows.withColumn("visits", F.max(F.when(F.col("is_visits"), F.col("sessions"))).over(everything))
+        .filter(~F.col("is_visits"))
+        .withColumn("first", F.max(F.when(F.col("step") == 1, F.col("sessions"))).over(everything))
         .withColumn(
             "base",
             F.when(F.col("visits") > 0, F.col("visits")).when(F.col("first") > 0, F.col("first")).otherwise(F.lit(1)),
