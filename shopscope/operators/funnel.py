@@ -17,6 +17,8 @@ from shopscope.functions.text import normalise_token
 from shopscope.sources.activity import STORE_UTC_OFFSET_HOURS, local_to_utc, utc_to_local
 
 STEP_TYPES = [t for _, t in FUNNEL_STEPS]
+# Tracker actions that can produce funnel events; heartbeats and the rest never do.
+EVENT_ACTIONS = ["page_view", "cart_add", "thank_you", "shipping_choice", "payment_choice", "client_event"]
 EVENT_COLUMNS = ["id", "session_id", "event_type", "origin", "created_at"]
 
 
@@ -45,7 +47,8 @@ def classify_hits(hits: DataFrame) -> DataFrame:
         F.when(action == "client_event", _event(F.col("event_type"), "client")),
     )
     return (
-        hits.select("id", "session_id", "received_at", F.explode(F.filter(candidates, lambda e: e.isNotNull())).alias("e"))
+        hits.filter(action.isin(EVENT_ACTIONS))
+        .select("id", "session_id", "received_at", F.explode(F.filter(candidates, lambda e: e.isNotNull())).alias("e"))
         .select(
             "id",
             "session_id",
