@@ -22,6 +22,13 @@ from shopscope.sources.tables import read_optional_table, read_table
 DEFAULT_AS_OF = "2024-12-31 23:59:59"
 AS_OF_SETTING = "shopscope.as_of"
 RANGE_SETTING = "shopscope.range"
+# Folder of order facts written by ``write_order_facts``; reports read it when set.
+FACTS_PATH_SETTING = "shopscope.facts_path"
+FACTS_SCHEMA = (
+    "order_id bigint, status string, created_at timestamp, total decimal(26,8), customer_id bigint, email string, "
+    "country string, state string, payment_method string, payment_title string, has_billing_address boolean, "
+    "customer_key string, refund decimal(38,8), has_refund boolean, net decimal(38,8), month date"
+)
 
 
 @dataclass
@@ -52,6 +59,13 @@ class Store:
         return self._memo("legacy_orders", lambda: orders.orders_from_legacy(self.raw("store_posts"), self.raw("post_meta")))
 
     def facts(self) -> DataFrame:
+        """Order facts: read from the materialised facts table when the session names one,
+        else built from the raw extracts."""
+        path = self.spark.conf.get(FACTS_PATH_SETTING, None)
+        if path:
+            return self._memo(
+                "facts", lambda: self.spark.read.schema(FACTS_SCHEMA).parquet(path).drop("month")
+            )
         return self._memo("facts", lambda: facts_ops.order_facts(self.orders()))
 
     def share_facts(self) -> DataFrame:
@@ -87,6 +101,27 @@ class Store:
         return self.raw("funnel_log")
 
 
+def write_order_facts(spark: SparkSession, location: str, path: str) -> str:
+    """Materialise the order facts once, partitioned by UTC month and sorted by time.
+
+    Reports then read ``path`` (set ``shopscope.facts_path``) instead of rebuilding the
+    newest order versions from the raw extract. Sorting inside each month keeps Parquet
+    min/max statistics tight, so period filters on ``created_at`` skip row groups.
+    """
+    from pyspark.sql import functions as F
+
+    facts = Store(spark, location).facts()
+    (
+        facts.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+        .repartition("month")
+        .sortWithinPartitions("created_at")
+        .write.mode("overwrite")
+        .partitionBy("month")
+        .parquet(path)
+    )
+    return path
+
+
 def report_as_of(spark: SparkSession, as_of: str | datetime | None) -> datetime:
     if as_of is None:
         as_of = spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)

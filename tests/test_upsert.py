@@ -45,3 +45,21 @@ def test_remerging_changes_nothing_and_failed_merge_keeps_target(spark):
         upsert.merge_extract(spark, broken, target)
     assert upsert.committed_versions(spark, target) == versions
     assert _same(upsert.read_target(spark, target), before)
+
+
+def test_reports_read_materialised_facts(spark):
+    import tempfile as tf
+
+    from shopscope.plans.store import FACTS_PATH_SETTING, write_order_facts
+
+    location = data_dir("sf0.01")
+    path = tf.mkdtemp(prefix="shopscope-facts-") + "/facts"
+    write_order_facts(spark, location, path)
+    built = jobs.sales_timeline(spark, location)
+    spark.conf.set(FACTS_PATH_SETTING, path)
+    try:
+        read = jobs.sales_timeline(spark, location)
+        assert _same(read, built)
+        assert _same(jobs.order_facts(spark, location), jobs.Store(spark, location).facts())
+    finally:
+        spark.conf.unset(FACTS_PATH_SETTING)
