@@ -103,9 +103,10 @@ def new_funnel_events(validated: DataFrame, funnel_log: DataFrame, offset_hours:
 
     ``created_at`` is stored as the log stores it: whole seconds, store local time.
     """
-    accepted = validated.filter(F.col("reject_reason").isNull())
-    fresh = accepted.join(logged_pairs(funnel_log), ["session_id", "event_type"], "left_anti")
-    return first_events(fresh.select("id", "session_id", "event_type", "created_at")).select(
+    accepted = validated.filter(F.col("reject_reason").isNull()).select("id", "session_id", "event_type", "created_at")
+    # Reducing to one row per pair first keeps a chatty session from skewing the anti join.
+    fresh = first_events(accepted).join(logged_pairs(funnel_log), ["session_id", "event_type"], "left_anti")
+    return fresh.select(
         "id",
         "session_id",
         "event_type",

@@ -98,7 +98,8 @@ class Store:
         return self.raw("tracker_hits")
 
     def funnel_log(self) -> DataFrame:
-        return self.raw("funnel_log")
+        """The stored funnel log; a store without it has logged nothing yet."""
+        return read_optional_table(self.spark, self.location, "funnel_log")
 
 
 def write_order_facts(spark: SparkSession, location: str, path: str) -> str:
