@@ -17,6 +17,8 @@ UNKNOWN_PRODUCT = "Unknown product"
 LOW_STOCK_THRESHOLD = 2
 AFFINITY_LOOKBACK_MONTHS = 6
 AFFINITY_CANDIDATES = 15
+# Products per salt bucket when a single basket is split for the pair self-join.
+PAIR_BUCKET_ROWS = 1024
 
 
 def period_orders(facts: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
@@ -98,16 +100,24 @@ def minus_months(value: datetime, months: int) -> datetime:
 
 
 def product_pairs(
-    facts: DataFrame, items: DataFrame, period: Period, as_of: datetime, lookback_months: int = AFFINITY_LOOKBACK_MONTHS
+    facts: DataFrame,
+    items: DataFrame,
+    period: Period,
+    as_of: datetime,
+    lookback_months: int = AFFINITY_LOOKBACK_MONTHS,
+    bucket_rows: int = PAIR_BUCKET_ROWS,
 ) -> DataFrame:
     """Directed pair counts: distinct orders where product a has a lower item id than b.
 
     Lines are first reduced to one row per (order, product) with its lowest and highest
     item id: the directed pair (a, b) exists in an order exactly when
     ``a.min_item < b.max_item``, so each joined row is one distinct (order, a, b) and a
-    plain count replaces a distinct count. Baskets are bounded by the catalog after
-    this reduction; an order that is far larger than the rest is split across tasks by
-    adaptive skew-join handling.
+    plain count replaces a distinct count.
+
+    A basket with more than ``bucket_rows`` products is split for the self-join: its
+    ``a`` side is spread over ``ceil(n / bucket_rows)`` salt buckets by product hash and
+    its ``b`` side is repeated once per bucket, so one huge order is joined by many tasks
+    and every pair is still produced exactly once. Ordinary baskets use one bucket.
     """
     start = max(period.start, minus_months(as_of, lookback_months))
     window_orders = facts.filter(
@@ -118,10 +128,24 @@ def product_pairs(
         .groupBy("order_id", "product_id")
         .agg(F.min("item_id").alias("min_item"), F.max("item_id").alias("max_item"))
     )
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"), F.col("min_item").alias("a_min"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"), F.col("max_item").alias("b_max"))
+    sizes = baskets.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows)).cast("int").alias("buckets")
+    )
+    salted = baskets.join(sizes, "order_id", "inner")
+    a = salted.select(
+        "order_id",
+        F.pmod(F.xxhash64("product_id"), F.col("buckets")).cast("int").alias("salt"),
+        F.col("product_id").alias("product_a"),
+        F.col("min_item").alias("a_min"),
+    )
+    b = salted.select(
+        "order_id",
+        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
+        F.col("product_id").alias("product_b"),
+        F.col("max_item").alias("b_max"),
+    )
     return (
-        a.join(b, "order_id", "inner")
+        a.join(b, ["order_id", "salt"], "inner")
         .filter((F.col("product_a") != F.col("product_b")) & (F.col("a_min") < F.col("b_max")))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_count"))

@@ -178,3 +178,29 @@ def test_heatmap_covers_all_cells(spark):
     hit = [r for r in cells if r["orders"] == 1][0]
     assert (hit["day_rank"], hit["day_of_week"], hit["hour"]) == (1, 7, 1)
     assert grid.filter(F.col("day_rank") == 1).select("day_of_week").distinct().first()[0] == 7
+
+
+def test_large_baskets_are_split_without_changing_pairs(spark):
+    from shopscope.operators import merchandise
+
+    period = Period("current", datetime(2024, 12, 1), datetime(2024, 12, 31, 23, 59, 59))
+    f = facts.order_facts(orders_df(spark, [order(1, datetime(2024, 12, 5), "10"), order(2, datetime(2024, 12, 6), "10")]))
+    # Order 1 holds 40 products (two lines for product 5), order 2 holds three.
+    lines = [(i, 1, 100 + (i % 40) if i != 40 else 105, 0, 1, Decimal("1")) for i in range(1, 41)]
+    lines += [(41, 2, 101, 0, 1, Decimal("1")), (42, 2, 100, 0, 1, Decimal("1")), (43, 2, 101, 0, 1, None)]
+    items = spark.createDataFrame(lines, "item_id long, order_id long, product_id long, variation_id long, quantity long, line_total decimal(26,8)")
+    whole = merchandise.product_pairs(f, items, period, AS_OF, bucket_rows=1_000_000)
+    split = merchandise.product_pairs(f, items, period, AS_OF, bucket_rows=3)
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
+    # Brute force over the same lines.
+    want = {}
+    for oid in (1, 2):
+        rows = [r for r in lines if r[1] == oid]
+        seen = set()
+        for x in rows:
+            for y in rows:
+                if x[0] < y[0] and x[2] != y[2]:
+                    seen.add((x[2], y[2]))
+        for pair in seen:
+            want[pair] = want.get(pair, 0) + 1
+    assert {(r[0], r[1]): r[2] for r in whole.collect()} == want
