@@ -7,7 +7,9 @@ so the same code runs on a batch or inside a streaming micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.dimensions import CLIENT_EVENT_TYPES, FUNNEL_STEPS
@@ -126,6 +128,16 @@ def _step_events(log: DataFrame, offset_hours: int) -> DataFrame:
     )
 
 
+def _stored_in_period(period: Period, offset_hours: int) -> Column:
+    """The log's stored (store-local) ``created_at`` within a UTC period, as a plain
+    comparison with shifted constants so that it reaches the Parquet scan."""
+    shift = timedelta(hours=offset_hours)
+    fmt = "%Y-%m-%d %H:%M:%S"
+    low = F.lit((period.start + shift).strftime(fmt)).cast("timestamp_ntz")
+    high = F.lit((period.end + shift).strftime(fmt)).cast("timestamp_ntz")
+    return F.col("created_at").between(low, high)
+
+
 def _steps(spark) -> DataFrame:
     return spark.createDataFrame(FUNNEL_STEPS, "step int, event_type string")
 
@@ -136,8 +148,7 @@ def funnel_counts(log: DataFrame, period: Period, offset_hours: int = STORE_UTC_
     Steps are counted independently, so a later step can exceed an earlier one.
     """
     counts = (
-        _step_events(log, offset_hours)
-        .filter(period.contains(F.col("at")))
+        _step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours)
         .groupBy("event_type")
         .agg(F.count_distinct("session_id").alias("sessions"))
     )
@@ -188,7 +199,9 @@ def funnel_dropoff(counts: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def daily_funnel_counts(log: DataFrame, period: Period, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
     """Distinct sessions per step and UTC day; each active day has all six steps."""
-    events = _step_events(log, offset_hours).filter(period.contains(F.col("at"))).withColumn("day", F.to_date("at"))
+    events = _step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours).withColumn(
+        "day", F.to_date("at")
+    )
     counts = events.groupBy("day", "event_type").agg(F.count_distinct("session_id").alias("sessions"))
     steps = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(t).alias("event_type")) for s, t in FUNNEL_STEPS])
     grid = events.select("day").distinct().select("day", F.explode(steps).alias("s")).select(
