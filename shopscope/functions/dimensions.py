@@ -7,7 +7,6 @@ operators broadcast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Funnel steps in dashboard order: (step number, event type).
 FUNNEL_STEPS = [
@@ -88,15 +87,8 @@ EG_REGIONS = [
 EG_EXTRA_ALIASES = [("KH", "C")]
 
 
-def funnel_steps(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(FUNNEL_STEPS, "step int, event_type string")
-
-
-def rfm_segments(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(i + 1, s) for i, s in enumerate(RFM_SEGMENTS)], "segment_order int, segment string")
-
-
 def countries(spark: SparkSession) -> DataFrame:
+    """Fallback country names by ISO code."""
     return spark.createDataFrame(COUNTRY_NAMES, "code string, name string")
 
 
@@ -109,8 +101,3 @@ def eg_region_aliases(spark: SparkSession) -> DataFrame:
     """State alias -> governorate code, including extra aliases."""
     rows = [(a, f"EG-{a}") for a, _ in EG_REGIONS] + [(x, f"EG-{a}") for x, a in EG_EXTRA_ALIASES]
     return spark.createDataFrame(rows, "alias string, code string")
-
-
-def literal_broadcast(df: DataFrame) -> DataFrame:
-    """Mark a literal dimension frame for broadcast; its size is fixed by the lists above."""
-    return F.broadcast(df)

@@ -79,8 +79,3 @@ def pct_of_money_1dp(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.round(scaled / whole.cast(MONEY_SUM), 1).cast("double")).otherwise(
         F.lit(0.0)
     )
-
-
-def round_money(c: Column, scale: int) -> Column:
-    """Round a decimal half away from zero to ``scale`` places."""
-    return F.round(c, scale)

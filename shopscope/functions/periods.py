@@ -91,18 +91,3 @@ def resolve_range(
 
 def current_period(periods: list[Period]) -> Period:
     return next(p for p in periods if p.name == "current")
-
-
-def period_tag(ts: Column, periods: list[Period]) -> Column:
-    """Name of the first period containing ``ts``, else null."""
-    expr = None
-    for p in periods:
-        expr = F.when(p.contains(ts), F.lit(p.name)) if expr is None else expr.when(p.contains(ts), F.lit(p.name))
-    return expr
-
-
-def within_any(ts: Column, periods: list[Period]) -> Column:
-    cond = None
-    for p in periods:
-        cond = p.contains(ts) if cond is None else (cond | p.contains(ts))
-    return cond

@@ -61,6 +61,7 @@ def customer_lifetime(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Net sales (clamped at 0), orders and AOV for the current and previous period."""
     store = Store(spark, location)
     return kpis.sales_kpis(store.facts(), report_periods(spark, as_of, range_name))
 
@@ -73,20 +74,24 @@ def range_kpis(spark: SparkSession, location: str, as_of=None) -> DataFrame:
 
 
 def new_customers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Customers whose first valid order ever falls in the current or previous period."""
     return kpis.new_customers(Store(spark, location).lifetime(), report_periods(spark, as_of, range_name))
 
 
 def traffic_kpis(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Sessions, bounce rate and estimated visit duration per period from visitor statistics."""
     return kpis.traffic_kpis(Store(spark, location).visits(), report_periods(spark, as_of, range_name))
 
 
 def conversion_rate(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Orders per 100 sessions in each period."""
     store = Store(spark, location)
     periods = report_periods(spark, as_of, range_name)
     return kpis.conversion_rate(kpis.sales_kpis(store.facts(), periods), kpis.traffic_kpis(store.visits(), periods))
 
 
 def kpi_change(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Period-over-period change and status of the six headline KPIs."""
     store = Store(spark, location)
     periods = report_periods(spark, as_of, range_name)
     sales = kpis.sales_kpis(store.facts(), periods)
@@ -95,34 +100,41 @@ def kpi_change(spark: SparkSession, location: str, as_of=None, range_name=None)
 
 
 def sales_timeline(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Net sales (clamped per day) and orders per day of the current period."""
     return kpis.sales_timeline(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def daily_traffic(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Sessions and bounced sessions per day of the current period."""
     return kpis.daily_traffic(Store(spark, location).visits(), report_current(spark, as_of, range_name))
 
 
 def kpi_sparklines(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Six daily KPI series on the days that have orders."""
     store = Store(spark, location)
     period = report_current(spark, as_of, range_name)
     return kpis.kpi_sparklines(kpis.sales_timeline(store.facts(), period), kpis.daily_traffic(store.visits(), period))
 
 
 def order_heatmap(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Orders by store-time weekday and hour, all 168 cells."""
     return kpis.order_heatmap(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def monthly_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Gross, refunds, net sales, orders, AOV and new customers per month, all time."""
     store = Store(spark, location)
     return trends.monthly_sales(store.facts(), store.lifetime())
 
 
 def refund_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Refund counts and amounts by days between order and refund."""
     store = Store(spark, location)
     return trends.refund_lag(store.orders(), store.facts())
 
 
 def order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order net value per month."""
     return trends.order_value_quantiles(Store(spark, location).facts())
 
 
@@ -130,32 +142,39 @@ def order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Top five buyers of the current period by net spend, with a display name."""
     store = Store(spark, location)
     return customers.top_customers(store.facts(), store.customers(), report_current(spark, as_of, range_name))
 
 
 def customer_value(spark: SparkSession, location: str) -> DataFrame:
+    """Average lifetime value and repeat / one-time customer counts, all time."""
     return customers.customer_value(Store(spark, location).lifetime())
 
 
 def revenue_share(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Current-period revenue of returning versus one-order customers."""
     return customers.revenue_share(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def cohort_activity(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Distinct active buyers per first-order month and month offset (six cohorts)."""
     store = Store(spark, location)
     return customers.cohort_activity(store.facts(), store.lifetime(), report_as_of(spark, as_of))
 
 
 def cohort_retention(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Retention percentages per cohort for month offsets 0-5."""
     return customers.cohort_retention(cohort_activity(spark, location, as_of))
 
 
 def rfm_customers(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Recency, frequency, monetary value and rule-based segment per customer."""
     return customers.rfm_customers(Store(spark, location).lifetime(), report_as_of(spark, as_of))
 
 
 def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Customers, revenue and revenue share of the six RFM segments."""
     return customers.rfm_segments(rfm_customers(spark, location, as_of))
 
 
@@ -169,20 +188,24 @@ def _period_lines(spark: SparkSession, location: str, as_of=None, range_name=Non
 
 
 def top_products(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Top five products of the current period by signed revenue, refund lines included."""
     lines = _period_lines(spark, location, as_of, range_name)
     return merchandise.top_products(lines, Store(spark, location).products())
 
 
 def product_daily_sales(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Signed revenue, quantity and lines per product and day of the current period."""
     return merchandise.product_daily_sales(_period_lines(spark, location, as_of, range_name))
 
 
 def low_stock_bestsellers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Products sold in the current period whose stock is out, on backorder or nearly gone."""
     lines = _period_lines(spark, location, as_of, range_name)
     return merchandise.low_stock_bestsellers(lines, Store(spark, location).inventory())
 
 
 def product_pairs(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Directed counts of orders holding two different products (period, at most six months)."""
     store = Store(spark, location)
     return merchandise.product_pairs(
         store.facts(), store.items(), report_current(spark, as_of, range_name), report_as_of(spark, as_of)
@@ -190,11 +213,13 @@ def product_pairs(spark: SparkSession, location: str, as_of=None, range_name=Non
 
 
 def product_affinity(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Five strongest product pairs after folding variations into their parents."""
     pairs = product_pairs(spark, location, as_of, range_name)
     return merchandise.product_affinity(pairs, Store(spark, location).products())
 
 
 def inventory_health(spark: SparkSession, location: str) -> DataFrame:
+    """Units in stock, low-stock and out-of-stock counts over the catalog."""
     return merchandise.inventory_health(Store(spark, location).inventory())
 
 
@@ -202,30 +227,37 @@ def inventory_health(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_by_country(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Net sales, orders and share per billing country for the current period."""
     return geo.sales_by_country(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def country_labels(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Per-country sales with country name and flag."""
     return geo.with_country_labels(sales_by_country(spark, location, as_of, range_name))
 
 
 def sales_by_region(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Net sales and orders per Egyptian governorate, unmapped states pooled."""
     return geo.sales_by_region(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def top_regions_with_rest(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """The four leading regions and one row summing the rest."""
     return geo.top_regions_with_rest(sales_by_region(spark, location, as_of, range_name))
 
 
 def region_intensity(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """All governorates, zero-filled, with sales relative to the strongest and a tier."""
     return geo.region_intensity(sales_by_region(spark, location, as_of, range_name))
 
 
 def payment_methods(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Orders, net revenue and refunded orders per payment method."""
     return payments.payment_methods(Store(spark, location).facts(), report_current(spark, as_of, range_name))
 
 
 def payment_risk(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Payment methods flagged for cash on delivery and graded by refund rate."""
     return payments.payment_risk(payment_methods(spark, location, as_of, range_name))
 
 
@@ -239,14 +271,17 @@ def payment_risk_by_country(spark: SparkSession, location: str, as_of=None) -> D
 
 
 def classify_hits(spark: SparkSession, location: str) -> DataFrame:
+    """Funnel events derived from raw tracker requests, with their origin."""
     return funnel.classify_hits(Store(spark, location).tracker_hits())
 
 
 def validate_events(spark: SparkSession, location: str) -> DataFrame:
+    """Derived events with normalised session and type and a reject reason."""
     return funnel.validate_events(classify_hits(spark, location))
 
 
 def first_events(spark: SparkSession, location: str) -> DataFrame:
+    """The first logged event per session and event type, all time."""
     return funnel.first_events(Store(spark, location).funnel_log())
 
 
@@ -262,28 +297,34 @@ def _full_funnel_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Distinct sessions per funnel step in the current period (stored plus newly derived events)."""
     return funnel.funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
 
 
 def funnel_dropoff(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Each funnel step's share of the traffic base and its drop-off from the previous step."""
     counts = funnel_counts(spark, location, as_of, range_name)
     return funnel.funnel_dropoff(counts, traffic_kpis(spark, location, as_of, range_name))
 
 
 def daily_funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Distinct sessions per funnel step and day of the current period."""
     return funnel.daily_funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
 
 
 def session_funnel_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per session, first time of each funnel step and the deepest step reached."""
     return funnel.session_funnel_summary(_full_funnel_log(spark, location))
 
 
 def session_presence(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Sessions with a heartbeat in the 300 seconds up to the as-of time."""
     beats = presence.heartbeats(Store(spark, location).tracker_hits())
     return presence.session_presence(beats, report_as_of(spark, as_of))
 
 
 def active_sessions(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Live visitor count at the as-of time."""
     return presence.active_sessions(session_presence(spark, location, as_of))
 
 
@@ -296,6 +337,7 @@ def live_count_series(spark: SparkSession, location: str, as_of=None) -> DataFra
 
 
 def approx_daily_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct browser sessions per day from the tracker log."""
     return presence.approx_daily_sessions(Store(spark, location).tracker_hits())
 
 
