@@ -86,23 +86,20 @@ def dashboard_reports(
 
 
 SINGLE_ROW = {"current", "previous", "customer_metrics", "inventory", "customer_revenue_share", "realtime_active_users"}
-ORDERED_BY = {
-    "timeline": "day", "kpi_sparklines": "day", "order_heatmap": "day_rank", "cohort_retention": "cohort_month",
-}
 
 
 def _as_json_entry(key: str, df: DataFrame) -> DataFrame:
-    """(key, value) with the report as JSON: an object for one-row reports, else a list."""
+    """(key, value) with the report as JSON: an object for one-row reports, else a list.
+
+    Every list report ends with a global sort; ids from ``monotonically_increasing_id``
+    grow with partition and position, so sorting the collected entries by them keeps the
+    report's own order. The list is a bounded report.
+    """
     cols = F.struct(*df.columns)
     if key in SINGLE_ROW:
         return df.select(F.lit(key).alias("key"), F.to_json(cols).alias("value"))
-    if "rank" in df.columns or "step" in df.columns:
-        order_col = "rank" if "rank" in df.columns else "step"
-    else:
-        order_col = ORDERED_BY.get(key, df.columns[0])
-    # Sorting on a leading sort key keeps list order; the list is a bounded report.
-    keyed = F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in df.columns]).alias("e")
-    entries = df.agg(F.array_sort(F.collect_list(keyed)).alias("es"))
+    keyed = F.struct(F.monotonically_increasing_id().alias("_o"), *[F.col(c) for c in df.columns]).alias("e")
+    entries = df.select(keyed).agg(F.array_sort(F.collect_list("e")).alias("es"))
     return entries.select(
         F.lit(key).alias("key"),
         F.to_json(F.transform("es", lambda e: e.dropFields("_o"))).alias("value"),

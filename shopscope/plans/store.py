@@ -22,6 +22,9 @@ from shopscope.sources.tables import read_optional_table, read_table
 DEFAULT_AS_OF = "2024-12-31 23:59:59"
 AS_OF_SETTING = "shopscope.as_of"
 RANGE_SETTING = "shopscope.range"
+# Bounds of a ``custom`` range (dates); a missing one takes its 30-day value.
+START_SETTING = "shopscope.start"
+END_SETTING = "shopscope.end"
 # Folder of order facts written by ``write_order_facts``; reports read it when set.
 FACTS_PATH_SETTING = "shopscope.facts_path"
 FACTS_SCHEMA = (
@@ -138,7 +141,9 @@ def report_periods(
     """Current and previous period of the dashboard request."""
     if range_name is None:
         range_name = spark.conf.get(RANGE_SETTING, DEFAULT_RANGE)
-    return resolve_range(range_name, report_as_of(spark, as_of), compare=compare)
+    start = spark.conf.get(START_SETTING, None) or None
+    end = spark.conf.get(END_SETTING, None) or None
+    return resolve_range(range_name, report_as_of(spark, as_of), start=start, end=end, compare=compare)
 
 
 def report_current(spark: SparkSession, as_of=None, range_name=None) -> Period:
