@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
@@ -361,7 +362,8 @@ REFUND_SCORE_END = datetime(2024, 11, 30, 23, 59, 59)
 def refund_risk_model(spark: SparkSession, location: str, cutoff=REFUND_MODEL_CUTOFF, score_end=REFUND_SCORE_END) -> DataFrame:
     """Train on orders before ``cutoff`` and score the valid orders from ``cutoff`` to ``score_end``."""
     store = Store(spark, location)
-    features = risk_model.order_features(store.facts(), store.items())
+    # Training and scoring both read the features; keep them for the second pass.
+    features = risk_model.order_features(store.facts(), store.items()).persist(StorageLevel.MEMORY_AND_DISK)
     model = risk_model.train_refund_model(features, cutoff)
     return risk_model.score_orders(model, features, cutoff, score_end)
 
