@@ -7,8 +7,6 @@ so the same code runs on a batch or inside a streaming micro-batch.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from shopscope.functions.dimensions import CLIENT_EVENT_TYPES, FUNNEL_STEPS
 from shopscope.functions.numeric import pct_of_counts_1dp
 from shopscope.functions.periods import Period
 from shopscope.functions.text import normalise_token
-from shopscope.sources.activity import STORE_UTC_OFFSET_HOURS, local_to_utc, utc_to_local
+from shopscope.sources.activity import STORE_UTC_OFFSET_HOURS, local_between, local_to_utc, utc_to_local
 
 STEP_TYPES = [t for _, t in FUNNEL_STEPS]
 # Tracker actions that can produce funnel events; heartbeats and the rest never do.
@@ -131,11 +129,7 @@ def _step_events(log: DataFrame, offset_hours: int) -> DataFrame:
 def _stored_in_period(period: Period, offset_hours: int) -> Column:
     """The log's stored (store-local) ``created_at`` within a UTC period, as a plain
     comparison with shifted constants so that it reaches the Parquet scan."""
-    shift = timedelta(hours=offset_hours)
-    fmt = "%Y-%m-%d %H:%M:%S"
-    low = F.lit((period.start + shift).strftime(fmt)).cast("timestamp_ntz")
-    high = F.lit((period.end + shift).strftime(fmt)).cast("timestamp_ntz")
-    return F.col("created_at").between(low, high)
+    return local_between(F.col("created_at"), period.start, period.end, offset_hours)
 
 
 def _steps(spark) -> DataFrame:

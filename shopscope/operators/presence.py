@@ -60,7 +60,12 @@ def live_count_series(
 
     A heartbeat at second ``s`` counts at each tick ``t`` with ``t - ttl <= s <= t``.
     """
-    secs = beats.select("session_id", _epoch(F.col("ts")).alias("s"))
+    # Only heartbeats that can count at some tick are read (bounds reach the scan).
+    recent = beats.filter(
+        (F.col("received_at") >= ts_literal(start - timedelta(seconds=ttl)))
+        & (F.col("received_at") < ts_literal(end + timedelta(seconds=1)))
+    )
+    secs = recent.select("session_id", _epoch(F.col("ts")).alias("s"))
     return live_count_series_from_seconds(secs, start, end, every, ttl)
 
 

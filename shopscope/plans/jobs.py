@@ -81,14 +81,15 @@ def new_customers(spark: SparkSession, location: str, as_of=None, range_name=Non
 
 def traffic_kpis(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Sessions, bounce rate and estimated visit duration per period from visitor statistics."""
-    return kpis.traffic_kpis(Store(spark, location).visits(), report_periods(spark, as_of, range_name))
+    periods = report_periods(spark, as_of, range_name)
+    return kpis.traffic_kpis(Store(spark, location).visits(periods), periods)
 
 
 def conversion_rate(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Orders per 100 sessions in each period."""
     store = Store(spark, location)
     periods = report_periods(spark, as_of, range_name)
-    return kpis.conversion_rate(kpis.sales_kpis(store.facts(), periods), kpis.traffic_kpis(store.visits(), periods))
+    return kpis.conversion_rate(kpis.sales_kpis(store.facts(), periods), kpis.traffic_kpis(store.visits(periods), periods))
 
 
 def kpi_change(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
@@ -96,7 +97,7 @@ def kpi_change(spark: SparkSession, location: str, as_of=None, range_name=None)
     store = Store(spark, location)
     periods = report_periods(spark, as_of, range_name)
     sales = kpis.sales_kpis(store.facts(), periods)
-    traffic = kpis.traffic_kpis(store.visits(), periods)
+    traffic = kpis.traffic_kpis(store.visits(periods), periods)
     return kpis.kpi_change(sales, traffic, kpis.conversion_rate(sales, traffic))
 
 
@@ -107,14 +108,15 @@ def sales_timeline(spark: SparkSession, location: str, as_of=None, range_name=No
 
 def daily_traffic(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Sessions and bounced sessions per day of the current period."""
-    return kpis.daily_traffic(Store(spark, location).visits(), report_current(spark, as_of, range_name))
+    period = report_current(spark, as_of, range_name)
+    return kpis.daily_traffic(Store(spark, location).visits([period]), period)
 
 
 def kpi_sparklines(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Six daily KPI series on the days that have orders."""
     store = Store(spark, location)
     period = report_current(spark, as_of, range_name)
-    return kpis.kpi_sparklines(kpis.sales_timeline(store.facts(), period), kpis.daily_traffic(store.visits(), period))
+    return kpis.kpi_sparklines(kpis.sales_timeline(store.facts(), period), kpis.daily_traffic(store.visits([period]), period))
 
 
 def order_heatmap(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:

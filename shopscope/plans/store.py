@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopscope.functions.periods import DEFAULT_RANGE, Period, current_period, parse_instant, resolve_range
 from shopscope.operators import facts as facts_ops
@@ -93,9 +94,18 @@ class Store:
     def customers(self) -> DataFrame:
         return catalog.customers(self.raw("shop_users"))
 
-    def visits(self) -> DataFrame:
-        """Visitor statistics in UTC; a store without the table has no visits."""
-        return self._memo("visits", lambda: activity.visits(read_optional_table(self.spark, self.location, "visitor_stats")))
+    def visits(self, periods: list[Period] | None = None) -> DataFrame:
+        """Visitor statistics in UTC; a store without the table has no visits.
+
+        With ``periods``, rows outside their overall span are dropped by comparing the
+        stored local time with shifted constants, which the Parquet scan can use; the
+        reports still apply their exact period bounds.
+        """
+        raw = read_optional_table(self.spark, self.location, "visitor_stats")
+        if periods:
+            raw = raw.filter(activity.local_between(F.col("last_visit"), min(p.start for p in periods), max(p.end for p in periods)))
+            return activity.visits(raw)
+        return self._memo("visits", lambda: activity.visits(raw))
 
     def tracker_hits(self) -> DataFrame:
         return self.raw("tracker_hits")

@@ -52,3 +52,15 @@ def test_refunds_are_aggregated_before_the_join(spark, capsys):
     # Partial and final aggregation around the shuffle of refunds by parent.
     assert text.count("HashAggregate") >= 2
     assert "ReadSchema: struct<id:bigint,type:string,status:string" in text
+
+
+def test_visit_bounds_reach_the_scan(spark, capsys):
+    text = plan_text(jobs.traffic_kpis(spark, data_dir("sf0.001")), capsys)
+    # The two 30-day periods span 2024-11-02 .. 2024-12-31 UTC, stored as local time (UTC+3).
+    assert "GreaterThanOrEqual(last_visit,2024-11-02T03:00)" in text
+    assert "LessThanOrEqual(last_visit,2025-01-01T02:59:59)" in text
+
+
+def test_funnel_log_bounds_reach_the_scan(spark, capsys):
+    text = plan_text(jobs.funnel_counts(spark, data_dir("sf0.001")), capsys)
+    assert "GreaterThanOrEqual(created_at,2024-12-02T03:00)" in text
