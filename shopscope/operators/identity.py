@@ -52,7 +52,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     driver.
     """
     checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    # Every round reads the links again: write them once instead of re-deriving them.
+    edges = edges.checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
@@ -60,18 +62,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             .agg(F.min("label").alias("m"))
         )
         stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        # Each round's labels are written to the checkpoint folder, with the previous
+        # label alongside, so the change count is a scan of what was just written.
         jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+            "node", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .count()
-        )
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")

@@ -36,7 +36,7 @@ def dashboard_reports(
     period = current_period(periods)
     facts = store.share_facts()
     lifetime = store.lifetime()
-    visits = store.visits()
+    visits = store.visits(periods)
     sales = kpis.sales_kpis(facts, periods)
     traffic = kpis.traffic_kpis(visits, periods)
     conversion = kpis.conversion_rate(sales, traffic)
