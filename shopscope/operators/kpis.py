@@ -37,7 +37,9 @@ def explode_periods(df: DataFrame, ts: Column, periods: list[tuple[tuple, Period
         F.when(p.contains(ts), F.struct(*[F.lit(v).alias(k) for k, v in zip(key_cols, key)]))
         for key, p in periods
     ]
-    tagged = df.withColumn("_period", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())))
+    # A plain bound over all periods first, so that a time-sorted source can skip data.
+    span = Period("span", min(p.start for _, p in periods), max(p.end for _, p in periods))
+    tagged = df.filter(span.contains(ts)).withColumn("_period", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())))
     return tagged.select("*", *[F.col(f"_period.{k}").alias(k) for k in key_cols]).drop("_period")
 
 
