@@ -98,14 +98,21 @@ def logged_pairs(funnel_log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def new_funnel_events(validated: DataFrame, funnel_log: DataFrame, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
+def new_funnel_events(
+    validated: DataFrame,
+    funnel_log: DataFrame,
+    offset_hours: int = STORE_UTC_OFFSET_HOURS,
+    logged: DataFrame | None = None,
+) -> DataFrame:
     """Log rows to append: the first accepted event of each pair the log lacks.
 
     ``created_at`` is stored as the log stores it: whole seconds, store local time.
+    ``logged`` may carry the log's normalised pairs computed once (see ``logged_pairs``).
     """
     accepted = validated.filter(F.col("reject_reason").isNull()).select("id", "session_id", "event_type", "created_at")
     # Reducing to one row per pair first keeps a chatty session from skewing the anti join.
-    fresh = first_events(accepted).join(logged_pairs(funnel_log), ["session_id", "event_type"], "left_anti")
+    pairs = logged if logged is not None else logged_pairs(funnel_log)
+    fresh = first_events(accepted).join(pairs, ["session_id", "event_type"], "left_anti")
     return fresh.select(
         "id",
         "session_id",
