@@ -21,7 +21,16 @@ def _same(a, b):
 def test_any_split_and_order_gives_the_typed_ingest(spark, scale):
     location = data_dir(scale)
     rows = read_table(spark, location, "shop_orders")
-    parts = [rows.filter(F.abs(F.xxhash64("id", "date_updated_gmt", "status")) % 4 == k) for k in range(4)]
+    # Four successive extracts by update time; rows without one come last.
+    cuts = ["2023-07-01", "2024-01-01", "2024-07-01"]
+    updated = F.col("date_updated_gmt")
+    bounds = [F.lit(f"{c} 00:00:00").cast("timestamp") for c in cuts]
+    parts = [
+        rows.filter(updated < bounds[0]),
+        rows.filter((updated >= bounds[0]) & (updated < bounds[1])),
+        rows.filter((updated >= bounds[1]) & (updated < bounds[2])),
+        rows.filter(updated.isNull() | (updated >= bounds[2])),
+    ]
     addresses, meta = read_table(spark, location, "order_addresses"), read_table(spark, location, "order_meta")
     want = jobs.orders_typed_ingest(spark, location)
     for order in ([0, 1, 2, 3], [3, 1, 0, 2, 1, 3]):
