@@ -134,29 +134,38 @@ def traffic_kpis(visits: DataFrame, periods: list[Period], seconds_per_hit: int
     )
 
 
+def conversion(orders: Column, sessions: Column) -> Column:
+    """Orders per 100 sessions; 0 without sessions; may exceed 100."""
+    return F.when(sessions > 0, F.lit(100.0) * orders / sessions).otherwise(F.lit(0.0))
+
+
 def conversion_rate(sales: DataFrame, traffic: DataFrame) -> DataFrame:
     """Orders per 100 sessions per period; 0 without sessions; may exceed 100."""
     return sales.join(traffic, "period", "inner").select(
-        "period",
-        F.when(F.col("sessions") > 0, F.lit(100.0) * F.col("orders") / F.col("sessions"))
-        .otherwise(F.lit(0.0))
-        .alias("conversion_rate"),
+        "period", conversion(F.col("orders"), F.col("sessions")).alias("conversion_rate")
+    )
+
+
+def headline(sales: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Sales and traffic KPIs side by side per period, with the conversion rate.
+
+    Both inputs are a few rows; joining them once keeps each source scanned once.
+    """
+    return sales.join(traffic, "period", "inner").withColumn(
+        "conversion_rate", conversion(F.col("orders"), F.col("sessions"))
     )
 
 
 KPI_METRICS = ["sales", "orders", "aov", "sessions", "bounce_rate", "conversion_rate"]
 
 
-def kpi_change(sales: DataFrame, traffic: DataFrame, conversion: DataFrame) -> DataFrame:
+def kpi_change(sales: DataFrame, traffic: DataFrame) -> DataFrame:
     """Current vs previous value, percent change and status for the six headline KPIs.
 
     Change is relative when the previous value is positive, 100 when only the current
     one is, else 0. Status is positive/negative beyond +-0.01 and swaps for bounce rate.
     """
-    wide = (
-        sales.join(traffic, "period").join(conversion, "period")
-        .select("period", *[F.col(m).cast("double").alias(m) for m in KPI_METRICS])
-    )
+    wide = headline(sales, traffic).select("period", *[F.col(m).cast("double").alias(m) for m in KPI_METRICS])
     long = wide.unpivot("period", KPI_METRICS, "metric", "value")
     cur = F.max(F.when(F.col("period") == "current", F.col("value")))
     prev = F.max(F.when(F.col("period") == "previous", F.col("value")))

@@ -98,7 +98,7 @@ def kpi_change(spark: SparkSession, location: str, as_of=None, range_name=None)
     periods = report_periods(spark, as_of, range_name)
     sales = kpis.sales_kpis(store.facts(), periods)
     traffic = kpis.traffic_kpis(store.visits(periods), periods)
-    return kpis.kpi_change(sales, traffic, kpis.conversion_rate(sales, traffic))
+    return kpis.kpi_change(sales, traffic)
 
 
 def sales_timeline(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:

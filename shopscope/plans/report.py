@@ -39,12 +39,7 @@ def dashboard_reports(
     visits = store.visits(periods)
     sales = kpis.sales_kpis(facts, periods)
     traffic = kpis.traffic_kpis(visits, periods)
-    conversion = kpis.conversion_rate(sales, traffic)
-    headline = (
-        sales.join(traffic, "period")
-        .join(conversion, "period")
-        .join(kpis.new_customers(lifetime, periods), "period")
-    )
+    headline = kpis.headline(sales, traffic).join(kpis.new_customers(lifetime, periods), "period")
     if not compare:
         zero_cols = [c for c in headline.columns if c != "period"]
         headline = headline.select(
