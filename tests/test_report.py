@@ -56,3 +56,15 @@ def test_snapshots_are_reused_while_fresh(spark):
     assert spark.read.parquet(f"{out}/timeline").select("computed_at").first()[0] == stamp
     report.materialize_reports(spark, location, out, max_age=timedelta(0))
     assert spark.read.parquet(f"{out}/timeline").select("computed_at").first()[0] != stamp
+
+
+def test_missing_optional_tables_read_as_empty(spark):
+    from shopscope.operators import kpis
+    from shopscope.plans.store import Store, report_periods
+
+    empty = tempfile.mkdtemp(prefix="shopscope-no-tables-")
+    store = Store(spark, empty)
+    assert store.visits().count() == 0 and store.funnel_log().count() == 0
+    assert [f.name for f in jobs.visits_ingest(spark, empty).schema.fields] == ["visit_id", "last_visit", "hits"]
+    traffic = kpis.traffic_kpis(store.visits(), report_periods(spark))
+    assert sorted(tuple(r) for r in traffic.collect()) == [("current", 0, 0.0, 0), ("previous", 0, 0.0, 0)]
