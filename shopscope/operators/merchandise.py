@@ -99,6 +99,15 @@ def minus_months(value: datetime, months: int) -> datetime:
     return value.replace(year=y, month=m + 1, day=day)
 
 
+def pair_window_orders(
+    facts: DataFrame, period: Period, as_of: datetime, lookback_months: int = AFFINITY_LOOKBACK_MONTHS
+) -> DataFrame:
+    """Ids of valid orders created from the later of the period start and ``as_of`` minus
+    ``lookback_months`` calendar months, to the period end."""
+    start = max(period.start, minus_months(as_of, lookback_months))
+    return facts.filter(F.col("created_at").between(ts_literal(start), ts_literal(period.end))).select("order_id")
+
+
 def product_pairs(
     facts: DataFrame,
     items: DataFrame,
@@ -119,10 +128,7 @@ def product_pairs(
     its ``b`` side is repeated once per bucket, so one huge order is joined by many tasks
     and every pair is still produced exactly once. Ordinary baskets use one bucket.
     """
-    start = max(period.start, minus_months(as_of, lookback_months))
-    window_orders = facts.filter(
-        F.col("created_at").between(ts_literal(start), ts_literal(period.end))
-    ).select("order_id")
+    window_orders = pair_window_orders(facts, period, as_of, lookback_months)
     baskets = (
         items.join(window_orders, "order_id", "left_semi")
         .groupBy("order_id", "product_id")

@@ -187,7 +187,8 @@ def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
 def _period_lines(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     store = Store(spark, location)
     period = report_current(spark, as_of, range_name)
-    return merchandise.period_lines(store.facts(), store.orders(), store.items(), period)
+    period_orders = merchandise.period_orders(store.facts(), store.orders(), period)
+    return merchandise.period_lines(store.facts(), store.orders(), store.items(period_orders), period)
 
 
 def top_products(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
@@ -210,9 +211,9 @@ def low_stock_bestsellers(spark: SparkSession, location: str, as_of=None, range_
 def product_pairs(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Directed counts of orders holding two different products (period, at most six months)."""
     store = Store(spark, location)
-    return merchandise.product_pairs(
-        store.facts(), store.items(), report_current(spark, as_of, range_name), report_as_of(spark, as_of)
-    )
+    period, at = report_current(spark, as_of, range_name), report_as_of(spark, as_of)
+    items = store.items(merchandise.pair_window_orders(store.facts(), period, at))
+    return merchandise.product_pairs(store.facts(), items, period, at)
 
 
 def product_affinity(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:

@@ -45,7 +45,9 @@ def dashboard_reports(
         headline = headline.select(
             "period", *[F.when(F.col("period") == "current", F.col(c)).otherwise(F.lit(0).cast(headline.schema[c].dataType)).alias(c) for c in zero_cols]
         )
-    lines = merchandise.period_lines(facts, store.orders(), store.items(), period)
+    lines = merchandise.period_lines(
+        facts, store.orders(), store.items(merchandise.period_orders(facts, store.orders(), period)), period
+    )
     log = funnel.funnel_log_with(
         store.funnel_log(),
         funnel.new_funnel_events(funnel.validate_events(funnel.classify_hits(store.tracker_hits())), store.funnel_log()),
@@ -71,7 +73,10 @@ def dashboard_reports(
         "order_heatmap": kpis.order_heatmap(facts, period),
         "rfm_segments": customers.rfm_segments(customers.rfm_customers(lifetime, at)),
         "product_affinity": merchandise.product_affinity(
-            merchandise.product_pairs(facts, store.items(), period, at), store.products()
+            merchandise.product_pairs(
+                facts, store.items(merchandise.pair_window_orders(facts, period, at)), period, at
+            ),
+            store.products(),
         ),
         "kpi_sparklines": kpis.kpi_sparklines(timeline, kpis.daily_traffic(visits, period)),
         "realtime_active_users": presence.active_sessions(

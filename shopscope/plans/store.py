@@ -82,7 +82,10 @@ class Store:
     def lifetime(self) -> DataFrame:
         return self._memo("lifetime", lambda: facts_ops.customer_lifetime(self.facts()))
 
-    def items(self) -> DataFrame:
+    def items(self, order_ids: DataFrame | None = None) -> DataFrame:
+        """Canonical order items, or only those of ``order_ids`` (a frame with ``order_id``)."""
+        if order_ids is not None:
+            return catalog.items_from_eav(self.raw("line_items"), self.raw("line_item_meta"), order_ids)
         return self._memo("items", lambda: catalog.items_from_eav(self.raw("line_items"), self.raw("line_item_meta")))
 
     def products(self) -> DataFrame:

@@ -13,14 +13,21 @@ PRODUCT_KEYS = ["_price", "_thumbnail_id"]
 PRODUCT_POST_TYPES = ["product", "product_variation"]
 
 
-def items_from_eav(line_items: DataFrame, line_item_meta: DataFrame) -> DataFrame:
+def items_from_eav(line_items: DataFrame, line_item_meta: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
     """Product lines of orders and refunds with product, variation, quantity and total.
 
     Only ``line_item`` rows whose product id reads as an integer are kept (0 stays and
     means an unknown product). Refund lines keep their negative quantity and total.
+    With ``order_ids`` (a frame with ``order_id``), only those orders' lines are built:
+    their item ids filter the key-value meta before it is pivoted, so a report over one
+    period never pivots the whole meta table.
     """
     items = line_items.filter(F.col("order_item_type") == "line_item").select("order_item_id", "order_id")
-    meta = pivot_meta(line_item_meta, "order_item_id", ITEM_KEYS)
+    meta_rows = line_item_meta
+    if order_ids is not None:
+        items = items.join(order_ids.select("order_id"), "order_id", "left_semi")
+        meta_rows = line_item_meta.join(items.select("order_item_id"), "order_item_id", "left_semi")
+    meta = pivot_meta(meta_rows, "order_item_id", ITEM_KEYS)
     return (
         items.join(meta, "order_item_id", "inner")
         .select(
