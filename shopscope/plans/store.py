@@ -122,15 +122,15 @@ def write_order_facts(spark: SparkSession, location: str, path: str) -> str:
     """Materialise the order facts once, partitioned by UTC month and sorted by time.
 
     Reports then read ``path`` (set ``shopscope.facts_path``) instead of rebuilding the
-    newest order versions from the raw extract. Sorting inside each month keeps Parquet
-    min/max statistics tight, so period filters on ``created_at`` skip row groups.
+    newest order versions from the raw extract. Each file holds one time slice, so
+    Parquet min/max statistics are tight and period filters on ``created_at`` skip row
+    groups.
     """
-    from pyspark.sql import functions as F
-
     facts = Store(spark, location).facts()
+    # Range partitioning by time spreads a busy month over several tasks and files.
     (
         facts.withColumn("month", F.trunc(F.to_date("created_at"), "month"))
-        .repartition("month")
+        .repartitionByRange("created_at")
         .sortWithinPartitions("created_at")
         .write.mode("overwrite")
         .partitionBy("month")
