@@ -204,3 +204,34 @@ def test_large_baskets_are_split_without_changing_pairs(spark):
         for pair in seen:
             want[pair] = want.get(pair, 0) + 1
     assert {(r[0], r[1]): r[2] for r in whole.collect()} == want
+
+
+def test_region_codes_and_labels(spark):
+    from shopscope.operators import geo
+
+    def eg(oid, state, total="10", country=" eg "):
+        row = list(order(oid, datetime(2024, 12, 5), total))
+        row[8], row[9] = country, state
+        return tuple(row)
+
+    rows = [eg(1, "kh"), eg(2, "C"), eg(3, "EGALX"), eg(4, "alx"), eg(5, None, "-50"), eg(6, "GZ ", "5"),
+            eg(7, "ALX", "10", country="SA")]
+    f = facts.order_facts(orders_df(spark, rows))
+    regions = {r["code"]: (r["name"], r["sales"], r["orders"]) for r in geo.sales_by_region(f, CURRENT).collect()}
+    # KH is Cairo; prefixed, padded and missing states pool into OTHER, dropped as its sales are negative.
+    assert regions == {"EG-C": ("Cairo", Decimal("20"), 2), "EG-ALX": ("Alexandria", Decimal("10"), 1)}
+    labels = {r["code"]: (r["name"], r["flag"]) for r in geo.with_country_labels(geo.sales_by_country(f, CURRENT)).collect()}
+    assert labels == {"EG": ("Egypt", "\U0001f1ea\U0001f1ec"), "SA": ("Saudi Arabia", "\U0001f1f8\U0001f1e6")}
+    tiers = {r["code"]: r["tier"] for r in geo.region_intensity(geo.sales_by_region(f, CURRENT)).collect()}
+    assert len(tiers) == 27 and tiers["EG-C"] == 4 and tiers["EG-ALX"] == 3 and tiers["EG-GZ"] == 0
+
+
+def test_cash_on_delivery_and_risk(spark):
+    from shopscope.operators import payments
+
+    methods = spark.createDataFrame(
+        [(1, "QR_Code_Wallet", "QR wallet", 10, 3), (2, "bacs", "الدفع عند الاستلام", 20, 2), (3, "stripe", "Card", 20, 1)],
+        "rank int, code string, title string, orders long, refunds long",
+    ).withColumn("refund_rate", F.col("refunds") * 100.0 / F.col("orders"))
+    got = {r["code"]: (r["is_cod"], r["risk"]) for r in payments.payment_risk(methods).collect()}
+    assert got == {"QR_Code_Wallet": (True, "high"), "bacs": (True, "medium"), "stripe": (False, "low")}
