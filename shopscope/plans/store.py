@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.periods import DEFAULT_RANGE, Period, current_period, parse_instant, resolve_range
 from shopscope.operators import facts as facts_ops
 from shopscope.session import configure
-from shopscope.sources import activity, catalog, orders
+from shopscope.sources import activity, catalog, orders, upsert
 from shopscope.sources.tables import read_optional_table, read_table
 
 # Default reporting time of a job; override per call or with the session setting below.
@@ -28,6 +28,8 @@ START_SETTING = "shopscope.start"
 END_SETTING = "shopscope.end"
 # Folder of order facts written by ``write_order_facts``; reports read it when set.
 FACTS_PATH_SETTING = "shopscope.facts_path"
+# Target folder of ``sources.upsert.merge_extract``; canonical orders come from it when set.
+ORDERS_TARGET_SETTING = "shopscope.orders_target"
 FACTS_SCHEMA = (
     "order_id bigint, status string, created_at timestamp, total decimal(26,8), customer_id bigint, email string, "
     "country string, state string, payment_method string, payment_title string, has_billing_address boolean, "
@@ -53,10 +55,16 @@ class Store:
         return self._cache[key]
 
     def orders(self) -> DataFrame:
-        """Canonical orders from the typed layout (newest version of each id)."""
+        """Canonical orders from the typed layout (newest version of each id).
+
+        When the session names an upsert target, the merged extracts are the order rows;
+        otherwise the raw ``shop_orders`` extract at the location is.
+        """
+        target = self.spark.conf.get(ORDERS_TARGET_SETTING, None)
+        rows = upsert.read_target(self.spark, target) if target else self.raw("shop_orders")
         return self._memo(
             "orders",
-            lambda: orders.orders_from_typed(self.raw("shop_orders"), self.raw("order_addresses"), self.raw("order_meta")),
+            lambda: orders.orders_from_typed(rows, self.raw("order_addresses"), self.raw("order_meta")),
         )
 
     def legacy_orders(self) -> DataFrame:

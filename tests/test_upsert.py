@@ -72,3 +72,21 @@ def test_reports_read_materialised_facts(spark):
         assert _same(jobs.order_facts(spark, location), jobs.Store(spark, location).facts())
     finally:
         spark.conf.unset(FACTS_PATH_SETTING)
+
+
+def test_reports_read_the_upsert_target(spark):
+    from shopscope.plans.store import ORDERS_TARGET_SETTING
+
+    location = data_dir("sf0.01")
+    rows = read_table(spark, location, "shop_orders")
+    target = tempfile.mkdtemp(prefix="shopscope-upsert-")
+    late = F.col("date_updated_gmt") >= F.lit("2024-06-01 00:00:00").cast("timestamp")
+    upsert.merge_extract(spark, rows.filter(late | F.col("date_updated_gmt").isNull()), target)
+    upsert.merge_extract(spark, rows.filter(~late), target)
+    want = sorted(tuple(r) for r in jobs.sales_kpis(spark, location).collect())
+    spark.conf.set(ORDERS_TARGET_SETTING, target)
+    try:
+        got = sorted(tuple(r) for r in jobs.sales_kpis(spark, location).collect())
+    finally:
+        spark.conf.unset(ORDERS_TARGET_SETTING)
+    assert got == want
