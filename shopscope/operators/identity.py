@@ -3,9 +3,9 @@
 An order that carries both a registered customer id and a billing email links the two;
 ids and emails that are linked directly or through a chain of orders form one
 identity. Components are found by iterated minimum-label propagation with pointer
-jumping, entirely as DataFrame joins and aggregations; each round's labels are
-checkpointed to the shared checkpoint folder so lineage stays short and a lost
-executor recomputes at most one round.
+jumping, entirely as DataFrame joins and aggregations; each round's labels are written
+as a table under the shared checkpoint folder and read back, so plans stay small and a
+lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.text import normalise_email
-from shopscope.session import checkpoint_dir
+from shopscope.session import run_folder
 
 MAX_ROUNDS = 64
 
@@ -43,39 +43,61 @@ def identity_links(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each undirected link as two directed rows (u, v); self-links dropped."""
+    return (
+        edges.select("u", "v")
+        .unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        .filter(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def _large_star(both: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(both: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    smaller = both.filter(F.col("v") < F.col("u"))
+    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = smaller.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return spokes.unionByName(smallest.select("u", F.col("m").alias("v")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, label`` where ``label`` is the smallest node (binary order) of its component.
 
-    Each round takes the smallest label among a node's neighbours, then jumps each
-    label to its own label (pointer jumping), which roughly halves path lengths per
-    round. The loop ends when no label changes; only the change count reaches the
-    driver.
+    Alternates the large-star and small-star link rewrites (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) until neither changes the link set, which
+    takes O(log^2 n) rounds; each component then forms a star around its smallest node.
+    Every rewrite is a grouped ``min`` and one join, skewed hubs are reduced partially
+    before their shuffle, and each round's links are written as a table under the shared
+    checkpoint folder and read back, so plans stay small and a lost executor recomputes
+    at most one round. Only change counts reach the driver.
     """
-    checkpoint_dir(nodes.sparkSession)
-    # Every round reads the links again: write them once instead of re-deriving them.
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("m"))
-        )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-        )
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        # Each round's labels are written to the checkpoint folder, with the previous
-        # label alongside, so the change count is a scan of what was just written.
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.filter(F.col("label") != F.col("old")).count()
-        labels = jumped.select("node", "label")
+    spark = nodes.sparkSession
+    run = run_folder(spark, "identity_groups")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    both = store(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))), "links-0")
+    for round_no in range(1, max_rounds + 1):
+        large = store(_both_ways(_large_star(both)), f"links-{round_no}-large")
+        small = store(_both_ways(_small_star(large)), f"links-{round_no}-small")
+        changed = small.exceptAll(both).count() + both.exceptAll(small).count()
+        both = small
         if changed == 0:
-            return labels
+            centres = both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
+            return (
+                nodes.select("node")
+                .join(centres, "node", "left")
+                .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label"))
+            )
     raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
 
 

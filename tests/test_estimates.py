@@ -143,3 +143,18 @@ def test_refund_model_ignores_later_labels(spark):
     a = risk_model.train_refund_model(features, cutoff).stages[-1].coefficients
     b = risk_model.train_refund_model(flipped, cutoff).stages[-1].coefficients
     assert list(a) == list(b)
+
+
+def test_identity_groups_long_chain(spark):
+    from shopscope.operators.identity import connected_components
+
+    # A made-up chain of 400 alternating id and email nodes, numbered so that the
+    # smallest node sits in the middle of the chain.
+    n = 400
+    names = [f"n{(i * 7919) % 100003:06d}" for i in range(n)]
+    edges = [(names[i], names[i + 1]) for i in range(n - 1)]
+    both = edges + [(b, a) for a, b in edges]
+    nodes = spark.createDataFrame([(x,) for x in names], "node string")
+    links = spark.createDataFrame(both, "src string, dst string")
+    labels = {r["node"]: r["label"] for r in connected_components(nodes, links).collect()}
+    assert set(labels.values()) == {min(names)}
