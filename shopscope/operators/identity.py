@@ -87,10 +87,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     both = store(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))), "links-0")
     for round_no in range(1, max_rounds + 1):
-        large = store(_both_ways(_large_star(both)), f"links-{round_no}-large")
-        small = store(_both_ways(_small_star(large)), f"links-{round_no}-small")
-        changed = small.exceptAll(both).count() + both.exceptAll(small).count()
-        both = small
+        rewritten = store(_both_ways(_small_star(_both_ways(_large_star(both)))), f"links-{round_no}")
+        # Links present on one side only; both sides are distinct sets of pairs.
+        changed = (
+            rewritten.withColumn("new", F.lit(True))
+            .join(both.withColumn("old", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("new").isNull() | F.col("old").isNull())
+            .count()
+        )
+        both = rewritten
         if changed == 0:
             centres = both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
             return (
