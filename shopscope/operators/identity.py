@@ -2,8 +2,8 @@
 
 An order that carries both a registered customer id and a billing email links the two;
 ids and emails that are linked directly or through a chain of orders form one
-identity. Components are found by iterated minimum-label propagation with pointer
-jumping, entirely as DataFrame joins and aggregations; each round's labels are written
+identity. Components are found by alternating large-star and small-star rewrites of
+the links, entirely as DataFrame joins and aggregations; each round's links are written
 as a table under the shared checkpoint folder and read back, so plans stay small and a
 lost executor recomputes at most one round.
 """
