@@ -16,7 +16,7 @@ from shopscope.plans.store import Store
 from tests.conftest import data_dir, duckdb_views
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_approx_daily_sessions_within_two_percent(spark, scale):
     location = data_dir(scale)
     got = {r["day"]: r["approx_sessions"] for r in jobs.approx_daily_sessions(spark, location).collect()}
@@ -37,7 +37,7 @@ def _exact_quantile(values, q):
     return values[rank - 1]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_order_value_quantiles_within_bounds(spark, scale):
     location = data_dir(scale)
     got = {r["month"]: r for r in jobs.order_value_quantiles(spark, location).collect()}

@@ -64,3 +64,11 @@ def test_visit_bounds_reach_the_scan(spark, capsys):
 def test_funnel_log_bounds_reach_the_scan(spark, capsys):
     text = plan_text(jobs.funnel_counts(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThanOrEqual(created_at,2024-12-02T03:00)" in text
+
+
+def test_product_pairs_plan_salts_and_reduces_first(spark, capsys):
+    text = plan_text(jobs.product_pairs(spark, data_dir("sf0.001")), capsys)
+    # Baskets are reduced per (order, product) and salted before the self-join.
+    assert "xxhash64(product_id" in text
+    assert "sequence(0, (buckets" in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
