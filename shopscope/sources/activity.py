@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # Store local time is UTC+3 without daylight saving.
 STORE_UTC_OFFSET_HOURS = 3
 
-VISITS_SCHEMA = "visit_id bigint, last_visit timestamp, hits bigint"
-
 
 def local_to_utc(local_ntz: Column, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> Column:
     """A zone-less store-local time as a UTC instant (session zone is UTC)."""
@@ -39,8 +37,3 @@ def visits(visitor_stats: DataFrame, offset_hours: int = STORE_UTC_OFFSET_HOURS)
         local_to_utc(F.col("last_visit"), offset_hours).alias("last_visit"),
         F.col("hits"),
     )
-
-
-def funnel_events_utc(funnel_log: DataFrame, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
-    """Funnel log rows with ``created_at`` (store time) converted to UTC as ``at``."""
-    return funnel_log.withColumn("at", local_to_utc(F.col("created_at"), offset_hours))
