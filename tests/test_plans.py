@@ -72,3 +72,20 @@ def test_product_pairs_plan_salts_and_reduces_first(spark, capsys):
     assert "xxhash64(product_id" in text
     assert "sequence(0, (buckets" in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_materialised_facts_are_filtered_in_the_scan(spark, capsys):
+    import tempfile
+
+    from shopscope.plans.store import FACTS_PATH_SETTING, write_order_facts
+
+    path = tempfile.mkdtemp(prefix="shopscope-facts-") + "/facts"
+    write_order_facts(spark, data_dir("sf0.001"), path)
+    spark.conf.set(FACTS_PATH_SETTING, path)
+    try:
+        text = plan_text(jobs.sales_kpis(spark, data_dir("sf0.001")), capsys)
+    finally:
+        spark.conf.unset(FACTS_PATH_SETTING)
+    # The span of both periods reaches the scan of the time-sorted facts.
+    assert "GreaterThanOrEqual(created_at,2024-11-02" in text
+    assert "LessThanOrEqual(created_at,2024-12-31" in text
