@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from shopscope.functions.text import normalise_email
 from shopscope.session import run_folder
 
-MAX_ROUNDS = 64
-
 
 def identity_links(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes ('id:<n>' and 'email:<address>') and undirected links from shop orders.
@@ -53,57 +51,52 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(both: DataFrame) -> DataFrame:
+def _large_star(both: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(both: DataFrame) -> DataFrame:
+def _small_star(both: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    smaller = both.filter(F.col("v") < F.col("u"))
-    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = smaller.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    spokes = both.filter(F.col("v") < F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return spokes.unionByName(smallest.select("u", F.col("m").alias("v")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label`` where ``label`` is the smallest node (binary order) of its component.
 
     Alternates the large-star and small-star link rewrites (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) until neither changes the link set, which
+    Components in MapReduce and Beyond", 2014) until the link set no longer changes, which
     takes O(log^2 n) rounds; each component then forms a star around its smallest node.
-    Every rewrite is a grouped ``min`` and one join, skewed hubs are reduced partially
-    before their shuffle, and each round's links are written as a table under the shared
-    checkpoint folder and read back, so plans stay small and a lost executor recomputes
-    at most one round. Only change counts reach the driver.
+    Each node's smallest neighbour is written as a table of one row per node before the
+    links are joined with it, so adaptive execution can split the links of a hub. Links are
+    written too, under the shared checkpoint folder, so plans stay small and a lost executor
+    recomputes at most half a round. Only a count and a hash per round reach the driver.
     """
     spark = nodes.sparkSession
-    run = run_folder(spark, "identity_groups")
+    run = run_folder(spark, "components")
 
     def store(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    both = store(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))), "links-0")
-    for round_no in range(1, max_rounds + 1):
-        rewritten = store(_both_ways(_small_star(_both_ways(_large_star(both)))), f"links-{round_no}")
-        # Links present on one side only; both sides are distinct sets of pairs.
-        changed = (
-            rewritten.withColumn("new", F.lit(True))
-            .join(both.withColumn("old", F.lit(True)), ["u", "v"], "full_outer")
-            .filter(F.col("new").isNull() | F.col("old").isNull())
-            .count()
-        )
-        both = rewritten
-        if changed == 0:
-            centres = both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
-            return (
-                nodes.select("node")
-                .join(centres, "node", "left")
-                .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label"))
-            )
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    def summary(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    both = store(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))), "links")
+    before, now, step = None, summary(both), 0
+    while now != before:
+        for star in (_large_star, _small_star):
+            smallest = store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), f"smallest-{step}")
+            both = store(_both_ways(star(both, smallest)), f"links-{step}")
+            step += 1
+        before, now = now, summary(both)
+    centres = both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    return (
+        nodes.select("node")
+        .join(centres, "node", "left")
+        .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label"))
+    )
 
 
 def identity_groups(orders: DataFrame) -> DataFrame:
