@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm import binary_output, decontaminate, licenses, packing, quality, secrets, toxicity, warc
+from shopscope.llm import binary_output, decontaminate, language_model, licenses, ngram_join, packing, quality, secrets, toxicity, warc
 from shopscope.session import run_folder
 
 
@@ -83,14 +83,10 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Per document, the size of its set of word 5-grams and the smallest id of its near-duplicate group."""
-    from shopscope.llm import ngram_join
-
     return ngram_join.near_duplicate_groups(_table(spark, location, "documents"))
 
 
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """Log probabilities of all documents under a bigram model; a seventh of them is not learned from."""
-    from shopscope.llm import language_model
-
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return language_model.score_texts(_table(spark, location, "documents").withColumn("held_out", held_out))
