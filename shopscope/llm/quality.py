@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopscope.session import run_folder
+
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -109,6 +111,13 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that pass, with their cleaned texts and the columns of ``docs``."""
+    """The documents that pass, with their cleaned texts and the columns of ``docs``.
+
+    Verdicts are written before they are filtered: the optimiser would otherwise copy the long
+    expressions behind them into the filter, where every line is judged again and again.
+    """
+    path = f"{run_folder(docs.sparkSession, 'quality')}/judged"
     judged = judge_lines(docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")), id_col, "text")
-    return judged.filter("kept").select("row.*", "clean_text").withColumn(text_col, F.col("clean_text")).select(*docs.columns)
+    judged.select(F.col("row").dropFields(text_col).alias("row") if len(docs.columns) > 1 else F.struct(F.lit(0)).alias("row"), "clean_text", "kept").write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path).filter("kept")
+    return kept.select(*[F.col("clean_text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
