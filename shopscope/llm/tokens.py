@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ import pyarrow.compute as pc
 from shopscope.llm.words import SPACED, mix, span_hashes, text_slices
 
 #: Encoded pieces a task remembers; beyond it the memory starts afresh.
-MAX_PIECES = 3_000_000
+MAX_PIECES = 2_000_000
 SLICE_BYTES = 4 << 20
+#: Pieces encoded at once; the tokenizer's results take far more memory than their ids.
+BATCH_PIECES = 10_000
 
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -55,9 +58,11 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for k in range(0, len(texts), BATCH_PIECES):
+            found.extend(e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + BATCH_PIECES], add_special_tokens=False))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         ids, lengths = self._encode(pieces)
