@@ -70,12 +70,21 @@ def round_half_away_div(num: Column, den: Column) -> Column:
     return F.when(d > 0, q.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
+def whole_quotient(num: Column, den: Column) -> Column:
+    """Whole part of num / den for whole decimals, num >= 0 and den > 0, exactly.
+
+    Taking the remainder off first leaves a division without a fraction to round.
+    """
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    return ((n - n % d) / d).cast("decimal(38,0)")
+
+
 def pct_of_money_1dp(part: Column, whole: Column) -> Column:
     """100 * part / whole for decimal money, rounded to 1 decimal half away from zero.
 
-    Decimal arithmetic rounds HALF_UP, which is half away from zero; 0 unless whole > 0.
+    Works on whole units of 1e-8, as ``pct_of_counts_1dp`` does on counts; 0 unless whole > 0.
     """
-    scaled = part.cast(MONEY_SUM) * F.lit(100)
-    return F.when(whole > 0, F.round(scaled / whole.cast(MONEY_SUM), 1).cast("double")).otherwise(
-        F.lit(0.0)
-    )
+    units = lambda c: (c.cast(MONEY_SUM) * F.lit(100_000_000)).cast("decimal(38,0)")
+    p, w = units(part), units(whole)
+    tenths = whole_quotient(F.abs(p) * F.lit(2000) + w, w * F.lit(2)).cast("double")
+    return F.when(whole > 0, F.when(part < 0, -tenths).otherwise(tenths) / F.lit(10.0)).otherwise(F.lit(0.0))

@@ -98,22 +98,16 @@ def logged_pairs(funnel_log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def new_funnel_events(
-    validated: DataFrame,
-    funnel_log: DataFrame,
-    offset_hours: int = STORE_UTC_OFFSET_HOURS,
-    logged: DataFrame | None = None,
-) -> DataFrame:
-    """Log rows to append: the first accepted event of each pair the log lacks.
-
-    ``created_at`` is stored as the log stores it: whole seconds, store local time.
-    ``logged`` may carry the log's normalised pairs computed once (see ``logged_pairs``).
-    """
+def unlogged_events(validated: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The first accepted event of each pair that ``pairs`` lacks, with its full UTC time."""
     accepted = validated.filter(F.col("reject_reason").isNull()).select("id", "session_id", "event_type", "created_at")
     # Reducing to one row per pair first keeps a chatty session from skewing the anti join.
-    pairs = logged if logged is not None else logged_pairs(funnel_log)
-    fresh = first_events(accepted).join(pairs, ["session_id", "event_type"], "left_anti")
-    return fresh.select(
+    return first_events(accepted).join(pairs, ["session_id", "event_type"], "left_anti")
+
+
+def as_log_rows(events: DataFrame, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
+    """Events as the log stores them: ``created_at`` in whole seconds of store local time."""
+    return events.select(
         "id",
         "session_id",
         "event_type",
@@ -121,6 +115,11 @@ def new_funnel_events(
     )
 
 
+def new_funnel_events(validated: DataFrame, funnel_log: DataFrame, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
+    """Log rows to append: the first accepted event of each pair the log lacks."""
+    return as_log_rows(unlogged_events(validated, logged_pairs(funnel_log)), offset_hours)
+
+
 def funnel_log_with(funnel_log: DataFrame, appended: DataFrame) -> DataFrame:
     """The stored funnel log plus rows appended to it."""
     return funnel_log.select("id", "session_id", "event_type", "created_at").unionByName(appended)

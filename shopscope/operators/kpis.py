@@ -16,6 +16,7 @@ from shopscope.functions.numeric import (
     pct_of_counts_1dp,
     ratio,
     round_half_away_div,
+    whole_quotient,
 )
 from shopscope.functions.periods import Period
 from shopscope.operators.facts import money_totals
@@ -221,7 +222,7 @@ def kpi_sparklines(timeline: DataFrame, traffic: DataFrame) -> DataFrame:
     # sales / orders to cents, half away from zero, in exact integer arithmetic (sales >= 0).
     units = F.lit(1_000_000)
     scaled = (F.col("sales") * F.lit(100_000_000)).cast("decimal(38,0)")
-    cents = F.floor((F.lit(2) * scaled + F.col("orders") * units) / (F.lit(2) * F.col("orders") * units))
+    cents = whole_quotient(F.lit(2) * scaled + F.col("orders") * units, F.lit(2) * F.col("orders") * units)
     aov = F.when(F.col("orders") > 0, cents.cast("decimal(38,0)") / F.lit(100)).otherwise(F.lit(0))
     return (
         timeline.join(traffic, "day", "left")

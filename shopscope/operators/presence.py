@@ -17,12 +17,12 @@ SAMPLE_EVERY_SECONDS = 20
 APPROX_SESSIONS_LG_K = 16
 
 
-def heartbeats(hits: DataFrame) -> DataFrame:
-    """Heartbeat rows: normalised non-empty session and time truncated to seconds."""
+def heartbeats(hits: DataFrame, blank: bool = False) -> DataFrame:
+    """Heartbeat rows: normalised session and time truncated to seconds; empty sessions only with ``blank``."""
     return (
         hits.filter(F.col("action") == "heartbeat")
         .select(normalise_token(F.col("session_id")).alias("session_id"), "received_at")
-        .filter(F.col("session_id") != "")
+        .filter(F.lit(blank) | (F.col("session_id") != ""))
         .select("session_id", "received_at", F.date_trunc("second", F.col("received_at")).alias("ts"))
     )
 

@@ -67,6 +67,18 @@ def sales_kpis(spark: SparkSession, location: str, as_of=None, range_name=None)
     return kpis.sales_kpis(store.facts(), report_periods(spark, as_of, range_name))
 
 
+# First and last date of each request; a missing one takes its 30-day value.
+CUSTOM_RANGES = (("2024-09-10", "2024-09-12"), ("2024-11-20", None), (None, "2024-12-15"))
+
+
+def custom_range_kpis(spark: SparkSession, location: str, as_of=None, requests=CUSTOM_RANGES) -> DataFrame:
+    """Sales, orders and AOV of custom date ranges, numbered from 1, and of the period before each."""
+    at = report_as_of(spark, as_of)
+    ranges = {str(k): resolve_range("custom", at, start=start, end=end) for k, (start, end) in enumerate(requests, 1)}
+    found = kpis.range_kpis(Store(spark, location).facts(), ranges)
+    return found.withColumn("range", found["range"].cast("int")).withColumnRenamed("range", "request")
+
+
 def range_kpis(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Every preset range resolved at one as-of time, current and previous periods."""
     at = report_as_of(spark, as_of)

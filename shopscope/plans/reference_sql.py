@@ -838,7 +838,7 @@ WITH beats AS (
 ),
 latest AS (SELECT session_id, max(ts) AS last_seen FROM beats WHERE session_id <> '' GROUP BY session_id)
 SELECT session_id, last_seen FROM latest
-WHERE last_seen >= (SELECT max(ts) FROM beats WHERE session_id <> '') - INTERVAL 300 SECOND"""
+WHERE last_seen >= (SELECT max(ts) FROM beats) - INTERVAL 300 SECOND"""
 
 REFERENCE_SQL.update({
     "sales_by_region": SALES_BY_REGION_SQL,

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shopscope.functions.periods import current_period
+from shopscope.functions.periods import Period, current_period
 from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence
 from shopscope.plans.store import Store, report_as_of, report_periods
 
+KEEP_NULLS = {"ignoreNullFields": "false"}
 SNAPSHOT_MAX_AGE = timedelta(minutes=15)
 
 
@@ -40,11 +41,11 @@ def dashboard_reports(
     sales = kpis.sales_kpis(facts, periods)
     traffic = kpis.traffic_kpis(visits, periods)
     headline = kpis.headline(sales, traffic).join(kpis.new_customers(lifetime, periods), "period")
-    if not compare:
-        zero_cols = [c for c in headline.columns if c != "period"]
-        headline = headline.select(
-            "period", *[F.when(F.col("period") == "current", F.col(c)).otherwise(F.lit(0).cast(headline.schema[c].dataType)).alias(c) for c in zero_cols]
-        )
+    current = headline.filter(F.col("period") == "current").drop("period")
+    if compare and len(periods) > 1:
+        previous = headline.filter(F.col("period") == "previous").drop("period")
+    else:
+        previous = spark.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in current.schema])
     lines = merchandise.period_lines(
         facts, store.orders(), store.items(merchandise.period_orders(facts, store.orders(), period)), period
     )
@@ -56,8 +57,8 @@ def dashboard_reports(
     counts = funnel.funnel_counts(log, period)
     timeline = kpis.sales_timeline(facts, period)
     return {
-        "current": headline.filter(F.col("period") == "current").drop("period"),
-        "previous": headline.filter(F.col("period") == "previous").drop("period"),
+        "current": current,
+        "previous": previous,
         "timeline": timeline,
         "top_products": merchandise.top_products(lines, store.products()),
         "top_customers": customers.top_customers(facts, store.customers(), period),
@@ -97,12 +98,12 @@ def _as_json_entry(key: str, df: DataFrame) -> DataFrame:
     """
     cols = F.struct(*df.columns)
     if key in SINGLE_ROW:
-        return df.select(F.lit(key).alias("key"), F.to_json(cols).alias("value"))
+        return df.select(F.lit(key).alias("key"), F.to_json(cols, KEEP_NULLS).alias("value"))
     keyed = F.struct(F.monotonically_increasing_id().alias("_o"), *[F.col(c) for c in df.columns]).alias("e")
     entries = df.select(keyed).agg(F.array_sort(F.collect_list("e")).alias("es"))
     return entries.select(
         F.lit(key).alias("key"),
-        F.to_json(F.transform("es", lambda e: e.dropFields("_o"))).alias("value"),
+        F.to_json(F.transform("es", lambda e: e.dropFields("_o")), KEEP_NULLS).alias("value"),
     )
 
 
@@ -119,8 +120,9 @@ def dashboard_document(spark: SparkSession, location: str, as_of=None, range_nam
     )
 
 
-def snapshot_key(range_name: str, as_of: datetime, compare: bool, locale: str = "en") -> str:
-    text = f"{range_name}|{as_of.isoformat(sep=' ')}|{int(compare)}|{locale}"
+def snapshot_key(period: Period, as_of: datetime, compare: bool, locale: str = "en") -> str:
+    """A key of the resolved bounds, so custom ranges of different dates never share a snapshot."""
+    text = f"{period.start}|{period.end}|{as_of.isoformat(sep=' ')}|{int(compare)}|{locale}"
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
@@ -150,7 +152,7 @@ def materialize_reports(
     younger than ``max_age`` is reused. Returns report name -> snapshot key.
     """
     at = report_as_of(spark, as_of)
-    key = snapshot_key(range_name, at, compare, locale)
+    key = snapshot_key(current_period(report_periods(spark, at, range_name)), at, compare, locale)
     now = datetime.now(timezone.utc)
     written = {}
     for name, df in dashboard_reports(spark, location, at, range_name, compare).items():
