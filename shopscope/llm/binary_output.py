@@ -76,14 +76,15 @@ def best_fit_decreasing(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _rows(pieces: list[tuple[int | None, int, np.ndarray]], size: int, first_sequence: int) -> pa.RecordBatch:
+def _rows(pieces: list[tuple[int | None, int, np.ndarray]], size: int, first_sequence: int, kind: str) -> pa.RecordBatch:
     bins = best_fit_decreasing([len(ids) for _, _, ids in pieces], size)
     columns: list[list] = [[] for _ in _ARROW]
+    positions = np.arange(size, dtype=kind)
     for k, members in enumerate(bins):
         lengths = [len(pieces[i][2]) for i in members]
         values = (
-            first_sequence + k, sum(lengths), np.concatenate([pieces[i][2] for i in members]).astype("<u4").tobytes(),
-            np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), np.concatenate([np.arange(n, dtype="<u4") for n in lengths]).tobytes(),
+            first_sequence + k, sum(lengths), np.concatenate([pieces[i][2] for i in members]).astype(kind).tobytes(),
+            np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), np.concatenate([positions[:n] for n in lengths]).tobytes(),
             [pieces[i][0] for i in members], [pieces[i][1] for i in members],
         )
         for column, value in zip(columns, values):
@@ -96,6 +97,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size:
 
     encode = encoder(tokenizer)
     sequence = TaskContext.get().partitionId() << 33
+    kind = "<u2" if max(encode.tokenizer.get_vocab_size() - 1, end_id, size - 1) < 1 << 16 else "<u4"
     pieces: list[tuple[int | None, int, np.ndarray]] = []
     waiting = 0
     for batch in batches:
@@ -106,11 +108,11 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size:
                 pieces.extend((doc_ids[rows.start + row], at, own[at : at + size]) for at in range(0, len(own), size))
                 waiting += len(own)
             if waiting >= block:
-                packed = _rows(pieces, size, sequence)
+                packed = _rows(pieces, size, sequence, kind)
                 sequence += len(packed)
                 pieces, waiting = [], 0
                 yield packed
-    yield _rows(pieces, size, sequence)
+    yield _rows(pieces, size, sequence, kind)
 
 
 def packed_matrices(
@@ -124,7 +126,8 @@ def packed_matrices(
 ) -> DataFrame:
     """One row per packed sequence.
 
-    ``input_ids`` and ``positions`` are little-endian unsigned 32-bit numbers, joined;
+    ``input_ids`` and ``positions`` are little-endian unsigned numbers, joined, of 16 bits where the
+    vocabulary and ``size`` fit into them and of 32 bits otherwise;
     ``cumulative_lengths`` starts at 0 and ends at ``n_tokens``; ``doc_ids`` and ``doc_starts`` name
     each piece's document and its first token there. A null or empty text is its end token alone;
     repeated rows are packed as often as they occur. Partitions are packed on their own, without a
@@ -142,8 +145,8 @@ def write_matrices(packed: DataFrame, path: str) -> None:
 def read_documents(packed: DataFrame) -> DataFrame:
     """The documents' ids again, ``doc_id, start, ids`` per piece, from packed sequences."""
     piece = F.explode(F.arrays_zip("doc_ids", "doc_starts", F.slice("cumulative_lengths", F.lit(1), F.size("doc_ids")).alias("a"), F.slice("cumulative_lengths", F.lit(2), F.size("doc_ids")).alias("b"))).alias("piece")
-    cut = packed.select("input_ids", piece)
+    cut = packed.select("input_ids", (F.octet_length("input_ids") / F.col("n_tokens")).cast("int").alias("width"), piece)
     return cut.select(
         F.col("piece.doc_ids").alias("doc_id"), F.col("piece.doc_starts").alias("start"),
-        F.substring("input_ids", 4 * F.col("piece.a") + 1, 4 * (F.col("piece.b") - F.col("piece.a"))).alias("ids"),
+        F.substring("input_ids", F.col("width") * F.col("piece.a") + 1, F.col("width") * (F.col("piece.b") - F.col("piece.a"))).alias("ids"),
     )
