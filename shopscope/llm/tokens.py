@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,10 @@ from shopscope.llm.words import SPACED, mix, span_hashes, text_slices
 #: Encoded pieces a task remembers; beyond it the memory starts afresh.
 MAX_PIECES = 2_000_000
 SLICE_BYTES = 4 << 20
-#: Pieces encoded at once; the tokenizer's results take far more memory than their ids.
-BATCH_PIECES = 10_000
+#: Bytes of new pieces encoded as one text, and such texts encoded at once; the tokenizer's results
+#: take far more memory than their ids.
+JOINED_BYTES = 16 << 10
+BATCH_TEXTS = 16
 
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -49,6 +50,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte as one character.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -58,20 +63,33 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found: list[list[int]] = []
-        for k in range(0, len(texts), BATCH_PIECES):
-            found.extend(e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + BATCH_PIECES], add_special_tokens=False))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
-
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        ids, lengths = self._encode(pieces)
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        found: list[np.ndarray] = []
+        for k in range(0, len(texts), BATCH_TEXTS):
+            found.extend(np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts[k : k + BATCH_TEXTS], add_special_tokens=False))
+        return np.concatenate([*found, np.zeros(0, np.uint32)]), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_joined(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for each piece of ``data``; all pieces begin with white space and end with a word."""
+        ends = np.cumsum(sizes)
+        cuts = np.unique(ends[np.searchsorted(ends, np.arange(JOINED_BYTES, len(data), JOINED_BYTES))])
+        ids, _ = self._encode([part.tobytes().decode() for part in np.split(data, cuts) if len(part)])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1, prepend=0)
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        # Without white space around it, a piece would run into its neighbours.
+        alone = SPACED[data[starts]] | ~SPACED[data[ends - 1]]
+        order = np.argsort(alone, kind="stable")
+        keys, starts, ends = keys[order], starts[order], ends[order]
+        n = len(keys) - int(alone.sum())
+        joined, counts = self._encode_joined(data[ragged(starts[:n], ends[:n] - starts[:n])], ends[:n] - starts[:n])
+        single, single_counts = self._encode([data[a:b].tobytes().decode() for a, b in zip(starts[n:], ends[n:])])
+        lengths = np.concatenate([counts, single_counts])
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
         order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
         self.keys = np.concatenate([self.keys, keys])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
+        self.starts = np.concatenate([self.starts, begins])[order]
         self.lengths = np.concatenate([self.lengths, lengths])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, joined, single])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Per slice of rows: their token ids joined, and where each row's ids begin and end."""
@@ -101,8 +119,7 @@ class PieceEncoder:
         known[inside] = self.keys[at[inside]] == keys[inside]
         new = np.flatnonzero(~known)
         if len(new):
-            raw = data.tobytes()
-            self._learn(keys[new], [raw[a:b].decode() for a, b in zip(starts[sample[new]], ends[sample[new]])])
+            self._learn(keys[new], data, starts[sample[new]], ends[sample[new]])
             at = np.searchsorted(self.keys, keys)
         lengths = self.lengths[at][inverse]
         ids = self.ids[ragged(self.starts[at][inverse], lengths)]
@@ -112,4 +129,6 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
+    # A Spark task has one core; the tokenizer's own threads would take those of other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path)
