@@ -44,6 +44,24 @@ def period_lines(facts: DataFrame, orders: DataFrame, items: DataFrame, period:
     return items.filter(F.col("line_total").isNotNull()).join(period_orders(facts, orders, period), "order_id", "inner")
 
 
+def item_facts(facts: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of valid orders and of their refunds, with that order's id, time and UTC day.
+
+    A refund's own date and status never count; items of other orders are left out.
+    """
+    valid = facts.select(F.col("order_id").alias("valid_order_id"), F.col("created_at").alias("order_created_at"))
+    refunds = (
+        orders.filter(F.col("type") == "shop_order_refund")
+        .select("order_id", F.col("parent_order_id").alias("valid_order_id"), F.lit(True).alias("is_refund"))
+        .join(valid, "valid_order_id", "inner")
+    )
+    owners = valid.withColumns({"order_id": F.col("valid_order_id"), "is_refund": F.lit(False)}).unionByName(refunds)
+    return items.join(owners, "order_id", "inner").select(
+        "item_id", "order_id", "valid_order_id", "is_refund", "product_id", "variation_id", "quantity", "line_total",
+        "order_created_at", F.to_date("order_created_at").alias("day"),
+    )
+
+
 def product_totals(lines: DataFrame) -> DataFrame:
     """Signed revenue and quantity per product (no roll-up of variations)."""
     return lines.groupBy("product_id").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
 from shopscope.operators import customers, funnel, geo, identity, kpis, merchandise, payments, presence, risk_model, trends
+from shopscope.plans.load import write_table
 from shopscope.plans.store import Store, report_as_of, report_current, report_periods
 from shopscope.sources import reconcile
 from shopscope.sources.orders import newest_versions
@@ -24,23 +25,23 @@ from shopscope.sources.orders import newest_versions
 
 
 def orders_typed_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Canonical orders from typed orders, billing addresses and payment meta."""
-    return Store(spark, location).orders()
+    """The written table of canonical orders from typed orders, billing addresses and payment meta."""
+    return write_table(Store(spark, location, tables="", layout="typed").orders(), "orders")
 
 
 def orders_legacy_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Canonical orders from the legacy post and post-meta layout."""
-    return Store(spark, location).legacy_orders()
+    """The written table of canonical orders from the legacy post and post-meta layout."""
+    return write_table(Store(spark, location, tables="", layout="typed").legacy_orders(), "orders")
 
 
 def order_items_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Canonical order items (product lines of orders and refunds)."""
-    return Store(spark, location).items()
+    """The written table of order items (product lines of orders and refunds)."""
+    return write_table(Store(spark, location, tables="", layout="typed").items(), "order_items")
 
 
 def products_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Product dimension with title, parent, price and thumbnail."""
-    return Store(spark, location).products()
+    """The written product table with title, parent, price and thumbnail."""
+    return write_table(Store(spark, location, tables="", layout="typed").products(), "products")
 
 
 def visits_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -197,10 +198,7 @@ def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
 
 
 def _period_lines(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
-    store = Store(spark, location)
-    period = report_current(spark, as_of, range_name)
-    period_orders = merchandise.period_orders(store.facts(), store.orders(), period)
-    return merchandise.period_lines(store.facts(), store.orders(), store.items(period_orders), period)
+    return Store(spark, location).period_lines(report_current(spark, as_of, range_name))
 
 
 def top_products(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
@@ -303,18 +301,12 @@ def first_events(spark: SparkSession, location: str) -> DataFrame:
 
 def appended_funnel_events(spark: SparkSession, location: str) -> DataFrame:
     """Batch form of the funnel ingest: log rows the tracker log adds to the funnel log."""
-    store = Store(spark, location)
-    return funnel.new_funnel_events(funnel.validate_events(funnel.classify_hits(store.tracker_hits())), store.funnel_log())
-
-
-def _full_funnel_log(spark: SparkSession, location: str) -> DataFrame:
-    store = Store(spark, location)
-    return funnel.funnel_log_with(store.funnel_log(), appended_funnel_events(spark, location))
+    return Store(spark, location).appended_events()
 
 
 def funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Distinct sessions per funnel step in the current period (stored plus newly derived events)."""
-    return funnel.funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
+    return funnel.funnel_counts(Store(spark, location).full_funnel_log(), report_current(spark, as_of, range_name))
 
 
 def funnel_dropoff(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
@@ -325,12 +317,12 @@ def funnel_dropoff(spark: SparkSession, location: str, as_of=None, range_name=No
 
 def daily_funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Distinct sessions per funnel step and day of the current period."""
-    return funnel.daily_funnel_counts(_full_funnel_log(spark, location), report_current(spark, as_of, range_name))
+    return funnel.daily_funnel_counts(Store(spark, location).full_funnel_log(), report_current(spark, as_of, range_name))
 
 
 def session_funnel_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per session, first time of each funnel step and the deepest step reached."""
-    return funnel.session_funnel_summary(_full_funnel_log(spark, location))
+    return funnel.session_funnel_summary(Store(spark, location).full_funnel_log())
 
 
 def session_presence(spark: SparkSession, location: str, as_of=None) -> DataFrame:
@@ -385,5 +377,5 @@ def refund_risk_model(spark: SparkSession, location: str, cutoff=REFUND_MODEL_CU
 
 def layout_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose typed and legacy copies disagree or exist in one layout only."""
-    store = Store(spark, location)
+    store = Store(spark, location, tables="", layout="typed")
     return reconcile.layout_reconciliation(store.orders(), store.legacy_orders())

@@ -5,35 +5,37 @@ folds them into one row whose ``document`` column is the dashboard as JSON. Each
 is a bounded aggregate (top-k lists, a 168-cell grid, one row per day of the range), so
 the single row stays small whatever the store's size.
 
-``materialize_reports`` writes the reports as snapshot tables keyed by range, as-of time,
-comparison flag and locale, and skips a report whose snapshot is younger than
+``serve_snapshot`` stores the reports as snapshot tables keyed by range, as-of time,
+comparison flag and locale, and serves a stored snapshot while it is younger than
 ``max_age``. The live visitor count is never stored.
 """
 
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shopscope.functions.numeric import MONEY_SUM
 from shopscope.functions.periods import Period, current_period
 from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence
 from shopscope.plans.store import Store, report_as_of, report_periods
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 SNAPSHOT_MAX_AGE = timedelta(minutes=15)
+REPORTS_AT_ONCE = 8
+#: The report that is written last.
+COMPLETE = "previous"
 
 
-def dashboard_reports(
-    spark: SparkSession, location: str, as_of=None, range_name=None, compare: bool = True
-) -> dict[str, DataFrame]:
+def dashboard_reports(store: Store, periods: list[Period], at: datetime, compare: bool = True) -> dict[str, DataFrame]:
     """Every dashboard report, keyed as in the dashboard document, over shared facts."""
-    store = Store(spark, location)
-    at = report_as_of(spark, as_of)
-    periods = report_periods(spark, at, range_name, compare=True)
     period = current_period(periods)
     facts = store.share_facts()
     lifetime = store.lifetime()
@@ -45,16 +47,10 @@ def dashboard_reports(
     if compare and len(periods) > 1:
         previous = headline.filter(F.col("period") == "previous").drop("period")
     else:
-        previous = spark.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in current.schema])
-    lines = merchandise.period_lines(
-        facts, store.orders(), store.items(merchandise.period_orders(facts, store.orders(), period)), period
-    )
-    log = funnel.funnel_log_with(
-        store.funnel_log(),
-        funnel.new_funnel_events(funnel.validate_events(funnel.classify_hits(store.tracker_hits())), store.funnel_log()),
-    )
+        previous = store.spark.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in current.schema])
+    lines = store.period_lines(period)
     region_sales = geo.sales_by_region(facts, period)
-    counts = funnel.funnel_counts(log, period)
+    counts = funnel.funnel_counts(store.full_funnel_log(), period)
     timeline = kpis.sales_timeline(facts, period)
     return {
         "current": current,
@@ -109,7 +105,8 @@ def _as_json_entry(key: str, df: DataFrame) -> DataFrame:
 
 def dashboard_document(spark: SparkSession, location: str, as_of=None, range_name=None, compare: bool = True) -> DataFrame:
     """One row: ``document`` is every report as one JSON object."""
-    reports = dashboard_reports(spark, location, as_of, range_name, compare)
+    periods = report_periods(spark, as_of, range_name, compare=True)
+    reports = dashboard_reports(Store(spark, location), periods, report_as_of(spark, as_of), compare)
     entries = None
     for key, df in reports.items():
         e = _as_json_entry(key, df)
@@ -126,47 +123,97 @@ def snapshot_key(period: Period, as_of: datetime, compare: bool, locale: str = "
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
-def _fresh(spark: SparkSession, path: str, key: str, now: datetime, max_age: timedelta) -> bool:
+@dataclass(frozen=True)
+class Snapshot:
+    """One computed dashboard: ``computed_at`` is in seconds since 1970."""
+
+    path: str
+    key: str
+    computed_at: int
+
+    def read(self, spark: SparkSession, report: str) -> DataFrame:
+        rows = spark.read.parquet(f"{self.path}/{report}")
+        mine = (F.col("snapshot_key") == self.key) & (F.col("computed_at") == self.computed_at)
+        return rows.filter(mine).drop("snapshot_key", "computed_at")
+
+
+def newest_snapshot(spark: SparkSession, path: str, key: str) -> Snapshot | None:
+    """The last complete snapshot of a key."""
     try:
-        newest = (
-            spark.read.parquet(path).filter(F.col("snapshot_key") == key).agg(F.max(F.unix_seconds("computed_at"))).first()[0]
-        )
+        stored = spark.read.parquet(f"{path}/{COMPLETE}")
     except AnalysisException:
-        return False
-    return newest is not None and now.timestamp() - newest < max_age.total_seconds()
+        return None
+    newest = stored.filter(F.col("snapshot_key") == key).agg(F.max("computed_at")).first()[0]
+    return None if newest is None else Snapshot(path, key, int(newest))
 
 
-def materialize_reports(
-    spark: SparkSession,
-    location: str,
+def serve_snapshot(
+    store: Store,
+    periods: list[Period],
+    at: datetime,
     path: str,
-    as_of=None,
-    range_name: str = "30days",
     compare: bool = True,
     locale: str = "en",
+    now: datetime | None = None,
     max_age: timedelta = SNAPSHOT_MAX_AGE,
-) -> dict[str, str]:
-    """Write each report to ``{path}/{report}`` partitioned by ``snapshot_key``.
+) -> Snapshot:
+    """The snapshot of these bounds if it is younger than ``max_age``, else a new one.
 
-    Partitions are replaced with dynamic partition overwrite; a report whose snapshot is
-    younger than ``max_age`` is reused. Returns report name -> snapshot key.
+    Each report is a table at ``{path}/{report}``, partitioned by key and time. New snapshots are
+    added and never replace one that a reader may still use. The report written last marks a
+    snapshot as complete, so a failed run is never served.
     """
-    at = report_as_of(spark, as_of)
-    key = snapshot_key(current_period(report_periods(spark, at, range_name)), at, compare, locale)
-    now = datetime.now(timezone.utc)
-    written = {}
-    for name, df in dashboard_reports(spark, location, at, range_name, compare).items():
-        if name == "realtime_active_users":
-            continue
-        target = f"{path.rstrip('/')}/{name}"
-        if not _fresh(spark, target, key, now, max_age):
-            (
-                df.withColumn("computed_at", F.current_timestamp())
-                .withColumn("snapshot_key", F.lit(key))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_key")
-                .parquet(target)
-            )
-        written[name] = key
-    return written
+    now = int((now or datetime.now(timezone.utc)).timestamp())
+    path, key = path.rstrip("/"), snapshot_key(current_period(periods), at, compare, locale)
+    found = newest_snapshot(store.spark, path, key)
+    if found and now - found.computed_at < max_age.total_seconds():
+        return found
+    reports = dashboard_reports(store, periods, at, compare)
+
+    def write(name: str) -> None:
+        stamped = reports[name].withColumns({"snapshot_key": F.lit(key), "computed_at": F.lit(now).cast("long")})
+        stamped.write.mode("append").partitionBy("snapshot_key", "computed_at").parquet(f"{path}/{name}")
+
+    # The reports are small jobs of their own; side by side they fill the cluster.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        list(pool.map(write, reports.keys() - {"realtime_active_users", COMPLETE}))
+    write(COMPLETE)
+    return Snapshot(path, key, now)
+
+
+def materialize_reports(
+    spark: SparkSession, location: str, path: str, as_of=None, range_name: str | None = None, compare: bool = True, locale: str = "en",
+    max_age: timedelta = SNAPSHOT_MAX_AGE,
+) -> Snapshot:
+    """Store the dashboard of one range as a snapshot, unless a fresh one exists."""
+    store = Store(spark, location)
+    periods = report_periods(spark, as_of, range_name)
+    try:
+        return serve_snapshot(store, periods, report_as_of(spark, as_of), path, compare, locale, max_age=max_age)
+    finally:
+        store.release()
+
+
+def legacy_store_reports(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
+    """Order reports of a store that has only the legacy post tables, one row per report row."""
+    store = Store(spark, location, tables="", layout="legacy")
+    periods, at = report_periods(spark, as_of, range_name), report_as_of(spark, as_of)
+    period, facts = current_period(periods), store.facts()
+    reports = {
+        "sales_kpis": (kpis.sales_kpis(facts, periods), "period", None, "sales", "orders"),
+        "sales_timeline": (kpis.sales_timeline(facts, period), "day", None, "sales", "orders"),
+        "sales_by_country": (geo.sales_by_country(facts, period), "code", None, "sales", "orders"),
+        "payment_methods": (payments.payment_methods(facts, period), "code", "title", "revenue", "orders"),
+        "top_customers": (customers.top_customers(facts, store.customers(), period), "rank", "name", "total_spend", "orders"),
+        "top_products": (merchandise.top_products(store.period_lines(period), store.products()), "rank", "name", "revenue", "quantity"),
+        "rfm_segments": (customers.rfm_segments(customers.rfm_customers(store.lifetime(), at)), "segment", None, "revenue", "customers"),
+    }
+
+    def rows(name: str) -> DataFrame:
+        report, item, label, amount, count = reports[name]
+        return report.select(
+            F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), (F.col(label) if label else F.lit("")).alias("label"),
+            F.col(amount).cast(MONEY_SUM).alias("amount"), F.col(count).cast("bigint").alias("count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(rows, reports))

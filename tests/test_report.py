@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
+import time
 from datetime import timedelta
 
 from shopscope.plans import jobs, report
@@ -50,12 +52,15 @@ def test_snapshots_are_reused_while_fresh(spark):
     location = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="shopscope-snapshots-")
     first = report.materialize_reports(spark, location, out)
-    stamp = spark.read.parquet(f"{out}/timeline").select("computed_at").first()[0]
-    again = report.materialize_reports(spark, location, out)
-    assert first == again and "realtime_active_users" not in first
-    assert spark.read.parquet(f"{out}/timeline").select("computed_at").first()[0] == stamp
-    report.materialize_reports(spark, location, out, max_age=timedelta(0))
-    assert spark.read.parquet(f"{out}/timeline").select("computed_at").first()[0] != stamp
+    assert report.materialize_reports(spark, location, out) == first
+    assert set(os.listdir(out)) == DASHBOARD_KEYS - {"realtime_active_users"}
+    time.sleep(1)
+    renewed = report.materialize_reports(spark, location, out, max_age=timedelta(0))
+    assert renewed.key == first.key and renewed.computed_at > first.computed_at
+    want = {r["period"]: r["sales"] for r in jobs.sales_kpis(spark, location).collect()}
+    for snapshot in (first, renewed):
+        assert snapshot.read(spark, "current").first()["sales"] == want["current"]
+        assert snapshot.read(spark, "previous").first()["sales"] == want["previous"]
 
 
 def test_missing_optional_tables_read_as_empty(spark):
