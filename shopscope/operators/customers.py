@@ -38,10 +38,24 @@ def rank_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def with_names(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``name`` to rows with ``customer_id`` and ``email``.
+
+    It is the user's trimmed full name, else the email, else 'Guest'.
+    """
+    full = strip_ws(F.concat_ws(" ", F.coalesce("first_name", F.lit("")), F.coalesce("last_name", F.lit(""))))
+    users = customers.filter(F.col("customer_id") > 0).select("customer_id", full.alias("full_name"))
+    name = (
+        F.when(F.col("full_name") != "", F.col("full_name"))
+        .when(F.col("email") != "", F.col("email"))
+        .otherwise(F.lit(GUEST_NAME))
+    )
+    return df.join(users, "customer_id", "left").withColumn("name", name).drop("full_name")
+
+
 def top_customers(facts: DataFrame, customers: DataFrame, period: Period, k: int = 5) -> DataFrame:
     """Top buyers of the period by net spend, grouped by (customer id, email).
 
-    The display name is the user's trimmed full name, else the email, else 'Guest'.
     Users are joined after the top-k, so the join has ``k`` rows on the left.
     """
     spend = (
@@ -51,19 +65,7 @@ def top_customers(facts: DataFrame, customers: DataFrame, period: Period, k: int
     )
     order = [F.col("total_spend").desc(), F.col("customer_id").asc_nulls_last(), F.col("email").asc_nulls_last()]
     top = rank_top(spend, order, k)
-    names = customers.select("customer_id", "first_name", "last_name")
-    full = strip_ws(F.concat_ws(" ", F.coalesce("first_name", F.lit("")), F.coalesce("last_name", F.lit(""))))
-    name = (
-        F.when((F.col("customer_id") > 0) & F.col("has_user") & (full != ""), full)
-        .when(F.col("email").isNotNull() & (F.col("email") != ""), F.col("email"))
-        .otherwise(F.lit(GUEST_NAME))
-    )
-    return (
-        top.join(names.withColumn("has_user", F.lit(True)), "customer_id", "left")
-        .withColumn("has_user", F.coalesce("has_user", F.lit(False)))
-        .select("rank", "customer_id", "email", name.alias("name"), "orders", "total_spend")
-        .orderBy("rank")
-    )
+    return with_names(top, customers).select("rank", "customer_id", "email", "name", "orders", "total_spend").orderBy("rank")
 
 
 def customer_value(lifetime: DataFrame) -> DataFrame:

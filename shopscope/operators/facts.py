@@ -60,6 +60,11 @@ def order_facts(orders: DataFrame, statuses: list[str] = VALID_STATUSES) -> Data
     )
 
 
+def was_refunded() -> Column:
+    """Whether a fact has the refunded status or any refund row."""
+    return (F.col("status") == "wc-refunded") | F.col("has_refund")
+
+
 def persist_facts(facts: DataFrame) -> DataFrame:
     """Keep the facts for reuse by several reports; lost blocks recompute from lineage."""
     return facts.persist(StorageLevel.MEMORY_AND_DISK)

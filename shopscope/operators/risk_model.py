@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.periods import ts_literal
 from shopscope.functions.text import payment_code
+from shopscope.operators.facts import was_refunded
 from shopscope.operators.payments import is_cod
 
 CATEGORICAL = ["pay"]
@@ -41,7 +42,7 @@ def order_features(facts: DataFrame, items: DataFrame) -> DataFrame:
         .select(
             "order_id",
             "created_at",
-            ((F.col("status") == "wc-refunded") | F.col("has_refund")).cast("double").alias("label"),
+            was_refunded().cast("double").alias("label"),
             payment_code(F.col("payment_method")).alias("pay"),
             is_cod(F.col("payment_method"), F.col("payment_title")).cast("double").alias("is_cod"),
             F.log1p(F.greatest(F.coalesce(F.col("total").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_total"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import customers, funnel, geo, identity, kpis, merchandise, payments, presence, risk_model, trends
+from shopscope.operators import customers, faults, funnel, geo, identity, kpis, merchandise, payments, presence, profiles, repurchase, risk_model, trends
 from shopscope.plans.load import write_table
 from shopscope.plans.store import Store, report_as_of, report_current, report_periods
 from shopscope.sources import reconcile
@@ -194,6 +194,20 @@ def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return customers.rfm_segments(rfm_customers(spark, location, as_of))
 
 
+def customer_profiles(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """One profile per identifiable customer: contact, history, segment and favourite product."""
+    store = Store(spark, location)
+    return profiles.customer_profiles(store.facts(), store.lifetime(), store.customers(), store.item_facts(), report_as_of(spark, as_of))
+
+
+PURCHASE_CUTOFF = datetime(2024, 10, 1)
+
+
+def repeat_purchase_model(spark: SparkSession, location: str, cutoff=PURCHASE_CUTOFF) -> DataFrame:
+    """Chance of every customer known before ``cutoff`` to buy again within 90 days of it."""
+    return repurchase.repurchase_probabilities(Store(spark, location).facts(), cutoff)
+
+
 # ---------------------------------------------------------------- merchandise
 
 
@@ -379,3 +393,13 @@ def layout_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose typed and legacy copies disagree or exist in one layout only."""
     store = Store(spark, location, tables="", layout="typed")
     return reconcile.layout_reconciliation(store.orders(), store.legacy_orders())
+
+
+def store_data_faults(spark: SparkSession, location: str) -> DataFrame:
+    """Records that reports skip, cannot name or count without money, with the fault.
+
+    Orders and items are written first, as most tests read them.
+    """
+    store = Store(spark, location)
+    orders, items = write_table(store.orders(), "orders"), write_table(store.items(), "order_items")
+    return faults.store_data_faults(facts_ops.order_facts(orders), orders, store.raw("line_items"), items, store.products(), store.customers())
