@@ -20,10 +20,21 @@ def clean(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Documents without an id all stay. Where ids repeat, each text under an id is a document of its own.
+    """
+    with_id = docs.filter(F.col("doc_id").isNotNull())
+    unique = with_id.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    named = with_id.withColumn("_name", F.col("doc_id") if unique else F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_duplicate_groups(named, id_col="_name").select(F.col("doc_id").alias("_name"), "component_id")
+    if unique:
+        kept = named.join(groups.filter(F.col("_name") == F.col("component_id")), "_name", "left_semi")
+    else:
+        members = named.select("doc_id", "_name").distinct().join(groups.distinct(), "_name")
+        first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_name")).alias("first")).select("first._name")
+        kept = named.join(first, "_name", "left_semi").dropDuplicates(["_name"])
+    return kept.select(*docs.columns).unionAll(docs.filter(F.col("doc_id").isNull()))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
