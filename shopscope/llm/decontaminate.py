@@ -116,7 +116,8 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Per document: its words, the word and byte spans that benchmark windows cover, and the items.
 
-    Returns ``id_col, n_words, spans, items``. A window is ``size`` consecutive words of an
+    Returns ``id_col, n_words, spans, items, text_sha256``; the last is the hash of the text that the
+    spans are places in, null for a null text. A window is ``size`` consecutive words of an
     item; an item of fewer words, but not none, is one window. Null and empty texts have no
     words; null items or item ids are ignored; repeated items count once; repeated documents
     each get a row. Byte positions are within the document's UTF-8 text.
@@ -148,19 +149,20 @@ def find_benchmark_passages(
                 )
 
         found = found.mapInArrow(scan, schema)
-    return found.select(F.col("id").alias(id_col), "n_words", "spans", "items")
+    return found.select(F.col("id").alias(id_col), "n_words", "spans", "items", F.sha2("text", 256).alias("text_sha256"))
 
 
-def remove_passages(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_share: float = 0.5) -> DataFrame:
+def remove_passages(docs: DataFrame, found: DataFrame, text_col: str = "text", max_share: float = 0.5) -> DataFrame:
     """Cut the found spans out of the texts; drop documents that consist mostly of them.
 
     ``docs`` keeps its columns. A document goes when more than ``max_share`` of its words are
-    inside spans. Documents without spans, null texts included, stay as they are.
+    inside spans. Documents without spans, null texts included, stay as they are. Spans are matched
+    to texts and not to ids, which may be missing or repeat.
     """
     hits = (
         found.filter(F.size("spans") > 0)
-        .select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans"), F.col("n_words").alias("_words"))
-        .dropDuplicates(["_id"])
+        .select(F.col("text_sha256").alias("_sha256"), F.col("spans").alias("_spans"), F.col("n_words").alias("_words"))
+        .dropDuplicates(["_sha256"])
     )
     n_hit = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     raw = F.encode(F.col(text_col), "UTF-8")
@@ -168,8 +170,8 @@ def remove_passages(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", t
     since = F.concat(F.array(F.lit(0).cast("long")), F.transform("_spans", lambda s: s["end"]))
     kept = F.zip_with(since, until, lambda a, b: F.decode(F.substring(raw, (a + 1).cast("int"), (b - a).cast("int")), "UTF-8"))
     return (
-        docs.join(hits, F.col(id_col) == F.col("_id"), "left")
-        .filter(F.col("_id").isNull() | (n_hit <= max_share * F.col("_words")))
-        .withColumn(text_col, F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "")))
+        docs.join(hits, F.sha2(F.col(text_col), 256) == F.col("_sha256"), "left")
+        .filter(F.col("_sha256").isNull() | (n_hit <= max_share * F.col("_words")))
+        .withColumn(text_col, F.when(F.col("_sha256").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "")))
         .select(*docs.columns)
     )

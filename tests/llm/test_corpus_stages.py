@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from shopscope.llm import decontaminate
 from tests.llm.test_corpus import _sentence
 
 
@@ -22,3 +23,12 @@ def test_near_duplicates_are_dropped_by_row(spark):
     assert drop([(1, a), (2, near), (3, b), (None, c), (None, a)]) == sorted([(1, a), (3, b), (None, c), (None, a)], key=str)
     # Copies under one id, two texts under one id, and a copy of one of them under another.
     assert drop([(1, a), (1, a), (2, near), (5, b), (5, c), (7, c), (None, c)]) == sorted([(1, a), (5, b), (5, c), (None, c)], key=str)
+
+
+def test_passages_are_cut_from_the_text_they_are_in(spark):
+    passage = "one two three four five six seven eight nine ten"
+    clean, early, late = "clean words " * 20, f"{passage} and {'more words ' * 10}", f"{'other words ' * 10}{passage}"
+    docs = spark.createDataFrame([(None, early), (1, early), (1, late), (1, clean), (2, passage), (2, clean), (None, None)], "doc_id long, text string")
+    found = decontaminate.find_benchmark_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    cut = {text: text.replace(passage, "") for text in (early, late)}
+    assert _rows(decontaminate.remove_passages(docs, found)) == sorted([(None, cut[early]), (1, cut[early]), (1, cut[late]), (1, clean), (2, clean), (None, None)], key=str)
