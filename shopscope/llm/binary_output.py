@@ -95,7 +95,7 @@ def _rows(pieces: list[tuple[int | None, int, np.ndarray]], size: int, first_seq
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size: int, block: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    encode = encoder(tokenizer)
+    encode = encoder(tokenizer, spell_special=True)
     sequence = TaskContext.get().partitionId() << 33
     kind = "<u2" if max(encode.tokenizer.get_vocab_size() - 1, end_id, size - 1) < 1 << 16 else "<u4"
     pieces: list[tuple[int | None, int, np.ndarray]] = []

@@ -43,13 +43,16 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes text columns; one per Python worker and tokenizer file."""
+    """Encodes text columns; one per Python worker and tokenizer file.
 
-    def __init__(self, path: str):
+    A special token's name in a text becomes that token, or with ``spell_special`` the tokens of its letters.
+    """
+
+    def __init__(self, path: str, spell_special: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = spell_special
         vocabulary = self.tokenizer.get_vocab()
         # A byte-level vocabulary writes each byte as one character.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -128,7 +131,7 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, spell_special: bool = False) -> PieceEncoder:
     # A Spark task has one core; the tokenizer's own threads would take those of other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceEncoder(path)
+    return PieceEncoder(path, spell_special)
