@@ -21,9 +21,18 @@ MAX_LOST_SHARE = 0.5
 #: Lines with fewer words than this are kept without final punctuation, as headings.
 HEADING_WORDS = 4
 
+#: Marks that end a sentence: Latin, Greek and Chinese ones, then those of Armenian, Hebrew, Arabic and Urdu,
+#: Syriac, N'Ko, the Indic scripts, Sinhala, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Ol Chiki, Vai, Javanese and Meitei.
+STOPS = (
+    ".!?:;…\u037e。！？｡．：；"
+    "\u0589\u05c3\u061b\u061e\u061f\u06d4\u0700-\u0702\u07f9\u0964\u0965\u0df4\u0f0d-\u0f11\u104a\u104b"
+    "\u1362\u1364-\u1368\u17d4\u17d5\u1803\u1809\u1c7e\u1c7f\ua60e\ua60f\ua9c8\ua9c9\uabeb"
+)
 #: The end of a sentence, with any closing quotation marks or brackets. A line without one is
 #: not prose; a line that breaks off in its last sentence still is.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(?:[\x20\x09-\x0D]|$)"""
+SENTENCE_END = rf"""[{STOPS}]["'”’»)\]」』]*(?:[\x20\x09-\x0D]|$)"""
+#: Characters of scripts that end sentences with a space alone.
+WITHOUT_STOPS = r"[\p{IsThai}\p{IsLao}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]"
 #: Separators of menus and breadcrumbs; two of them make a line navigation.
 SEPARATORS = (" | ", " » ", " › ")
 #: Phrases of page furniture, in lower case.
@@ -69,12 +78,15 @@ def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) ->
 
 
 def line_fails(line: Column) -> Column:
-    """Whether the rules reject a line. Blank lines pass; they hold no text."""
+    """Whether the rules reject a line. Blank lines pass; they hold no text.
+
+    Lines mostly in a script without sentence marks need none.
+    """
     text = F.trim(line)
     n = F.size(F.split(text, SPACE))
     separators = sum((F.length(line) - F.length(F.replace(line, F.lit(s), F.lit("")))) / len(s) for s in SEPARATORS)
     return (text != "") & (
-        (~line.rlike(SENTENCE_END) & (n >= HEADING_WORDS))
+        (~line.rlike(SENTENCE_END) & (n >= HEADING_WORDS) & (2 * F.regexp_count(line, F.lit(WITHOUT_STOPS)) <= F.length(line)))
         | (separators >= 2)
         | line.rlike(BOILERPLATE)
         | (5 * F.regexp_count(line, F.lit(DECORATED)) > n)
