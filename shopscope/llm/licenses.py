@@ -3,7 +3,8 @@
 Exact phrases are matched on word hashes. Misspelled notices are searched for with bounded
 errors: a notice with at most k errors keeps at least one of k + 1 parts unchanged, so an
 Aho-Corasick pass over these parts finds every candidate place, and the regex library's
-bounded-error matching verifies a short stretch around each and reports the span.
+bounded-error matching verifies a short stretch around each and reports the span. The word that
+names the license has a bound of its own, as another license may differ in this word alone.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ NOTICES = {
 }
 #: Errors (letters inserted, deleted or replaced) allowed per this many letters of a notice.
 LETTERS_PER_ERROR = 10
+#: Words of the notices that name the license, and the errors allowed in each. Two swapped letters are two
+#: errors; in names of three or four letters these could spell another license.
+NAMES = {"apache": 2, "gnu": 1, "general": 2, "lesser": 2, "mit": 1, "mozilla": 2, "attribution": 2, "zero": 1}
 
 _SPAN = "struct<label:string,start:long,end:long,errors:int>"
 _SCHEMA = f"id long, n_words long, phrases array<struct<label:string,word:long>>, notices array<{_SPAN}>"
@@ -47,6 +51,14 @@ _NOTICE_TYPE = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _pattern(notice: str, errors: int) -> str:
+    """The notice with at most so many errors, and fewer in the words that name the license."""
+    import regex
+
+    words = [f"(?:{word}){{e<={min(errors, NAMES[word])}}}" if word in NAMES else regex.escape(word) for word in notice.split(" ")]
+    return f"(?b)(?:{' '.join(words)}){{e<={errors}}}"
+
+
 @lru_cache(maxsize=4)
 def _phrase_hashes(phrases: tuple[tuple[str, str], ...]) -> list[tuple[int, int, str]]:
     found = []
@@ -71,7 +83,7 @@ class _Notices:
             cuts = np.linspace(0, len(notice), errors + 2).astype(int).tolist()
             for a, b in zip(cuts, cuts[1:]):
                 parts.setdefault(notice[a:b], []).append((k, a))
-            self.patterns.append((label, len(notice), errors, regex.compile(f"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}")))
+            self.patterns.append((label, len(notice), errors, regex.compile(_pattern(notice, errors))))
         self.automaton = ahocorasick.Automaton()
         for part, places in parts.items():
             self.automaton.add_word(part, (len(part), places))
