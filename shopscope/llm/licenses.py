@@ -5,6 +5,7 @@ errors: a notice with at most k errors keeps at least one of k + 1 parts unchang
 Aho-Corasick pass over these parts finds every candidate place, and the regex library's
 bounded-error matching verifies a short stretch around each and reports the span. The word that
 names the license has a bound of its own, as another license may differ in this word alone.
+Notices wrapped in comments are searched for without their line breaks and comment marks.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ LETTERS_PER_ERROR = 10
 #: Words of the notices that name the license, and the errors allowed in each. Two swapped letters are two
 #: errors; in names of three or four letters these could spell another license.
 NAMES = {"apache": 2, "gnu": 1, "general": 2, "lesser": 2, "mit": 1, "mozilla": 2, "attribution": 2, "zero": 1}
+#: Characters that only part words: white space, and the marks and frames of comments.
+_MARKS = "*/#;%!<>|\"'~=+-\\"
+_PARTING = np.zeros(0x3002, bool)
+_PARTING[[ord(c) for c in _MARKS] + [c for c in range(0x3001) if chr(c).isspace()]] = True
 
 _SPAN = "struct<label:string,start:long,end:long,errors:int>"
 _SCHEMA = f"id long, n_words long, phrases array<struct<label:string,word:long>>, notices array<{_SPAN}>"
@@ -51,6 +56,16 @@ _NOTICE_TYPE = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _joined(text: str) -> tuple[str, np.ndarray]:
+    """The text with one space for each run of white space and comment marks, and where its characters were."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    parting = _PARTING[np.minimum(codes, len(_PARTING) - 1)]
+    kept = ~parting
+    kept[1:] |= ~parting[:-1]
+    kept[:1] = True
+    return np.where(parting, np.uint32(0x20), codes)[kept].astype("<u4").tobytes().decode("utf-32-le"), np.flatnonzero(kept)
+
+
 def _pattern(notice: str, errors: int) -> str:
     """The notice with at most so many errors, and fewer in the words that name the license."""
     import regex
@@ -79,6 +94,7 @@ class _Notices:
         parts: dict[str, list[tuple[int, int]]] = {}
         self.patterns = []
         for k, (notice, label) in enumerate(notices):
+            notice, _ = _joined(notice)
             errors = len(notice) // letters_per_error
             cuts = np.linspace(0, len(notice), errors + 2).astype(int).tolist()
             for a, b in zip(cuts, cuts[1:]):
@@ -90,7 +106,7 @@ class _Notices:
         self.automaton.make_automaton()
 
     def search(self, text: str) -> list[dict]:
-        text = text.translate(_LOWER)
+        text, places_in_text = _joined(text.translate(_LOWER))
         ranges: dict[int, list[list[int]]] = {}
         for last, (length, places) in self.automaton.iter(text):
             for k, offset in places:
@@ -107,7 +123,8 @@ class _Notices:
             label, _, _, pattern = self.patterns[k]
             for a, b in own:
                 for m in pattern.finditer(text, max(0, a), min(len(text), b)):
-                    found.append({"label": label, "start": m.start(), "end": m.end(), "errors": sum(m.fuzzy_counts)})
+                    start, end = int(places_in_text[m.start()]), int(places_in_text[m.end() - 1]) + 1
+                    found.append({"label": label, "start": start, "end": end, "errors": sum(m.fuzzy_counts)})
         return sorted(found, key=lambda s: (s["start"], s["end"], s["label"]))
 
 
