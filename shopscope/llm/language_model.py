@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.llm.words import SPACED, mix, words_of
@@ -172,6 +172,14 @@ def _score(docs: pa.Table, answers: pa.Table, weights: np.ndarray, distinct: int
     ], names=names)
 
 
+def chunk_of(doc_id: Column, held_out: Column, chunks: int, left: int) -> Column:
+    """The chunk of a text; the ``left`` chunks below 0 hold the training texts that the weights are learned on."""
+    deal = F.xxhash64(doc_id)
+    # In whole numbers: as a double, a hash loses its lowest bits, and few chunks would be filled.
+    quotient = F.call_function("div", deal, F.lit(LEFT_OUT))
+    return F.when(~held_out & (F.pmod(deal, F.lit(LEFT_OUT)) == 0), -1 - F.pmod(quotient, F.lit(left))).otherwise(F.pmod(deal, F.lit(chunks))).cast("int")
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out") -> DataFrame:
     """Log10 probabilities of every text, learned from the rows where ``held_out_col`` is false.
 
@@ -187,12 +195,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     chunks = size // CHUNK_BYTES + 1
     left = size // (CHUNK_BYTES * LEFT_OUT) + 1
     bits = max(1, int(np.ceil(np.log2(size / 6 / FRAGMENT_KEYS + 2))))
-    deal = F.xxhash64("doc_id")
-    # Chunks below 0 hold the training texts that the weights are learned on.
-    chunked = rows.withColumn(
-        "chunk",
-        F.when(~F.col("held_out") & (F.pmod(deal, F.lit(LEFT_OUT)) == 0), -1 - F.pmod(F.floor(deal / LEFT_OUT), F.lit(left))).otherwise(F.pmod(deal, F.lit(chunks))).cast("int"),
-    )
+    chunked = rows.withColumn("chunk", chunk_of(F.col("doc_id"), F.col("held_out"), chunks, left))
     sent = chunked.groupBy("chunk").applyInArrow(lambda table: _send(table, bits), _KEYS)
     sent.groupBy("part").applyInArrow(_answer, _ANSWERS).write.parquet(path)
     counts = spark.read.parquet(path)
