@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.llm import binary_output, decontaminate, language_model, licenses, ngram_join, packing, quality, secrets, toxicity, warc
+from shopscope.llm import binary_output, decontaminate, language_model, licenses, ngram_join, packing, quality, repeated_lines, secrets, toxicity, vector_codes, warc
 from shopscope.session import run_folder
 
 
@@ -90,3 +90,17 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """Log probabilities of all documents under a bigram model; a seventh of them is not learned from."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return language_model.score_texts(_table(spark, location, "documents").withColumn("held_out", held_out))
+
+
+def compressed_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Codes of all usable embeddings, with what they lose, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, location, "embeddings"))
+    return vector_codes.with_label_error(coded).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, how many of its lines an earlier document holds already, and a hash of the rest."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, location, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

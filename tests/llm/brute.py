@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -96,3 +97,69 @@ def near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
                     x, y = sorted((root(a), root(b)))
                     label[y] = x
     return {i: (len(sets[i]), root(i)) for i in ids}
+
+
+def vector_codes(vectors: dict[int, list[float] | None], labels: dict[int, int | None], parts: int = 8, entries: int = 16, rounds: int = 6) -> tuple[dict, list]:
+    """Code, error and label error per usable vector, and the codebooks, in Python's whole numbers."""
+    whole = {
+        i: [math.floor(4096 * x) for x in v] for i, v in sorted(vectors.items()) if v and all(x is not None and math.isfinite(x) for x in v)
+    }
+    width = len(next(iter(whole.values()))) // parts
+    cut = {i: [v[p * width : (p + 1) * width] for p in range(parts)] for i, v in whole.items()}
+    books = [[own[p] for own in list(cut.values())[:entries]] for p in range(parts)]
+
+    def nearest(part: list[int], book: list[list[int]]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = [[] for _ in book]
+            for own in cut.values():
+                members[nearest(own[p], book)[1]].append(own[p])
+            books[p] = [[sum(c) // len(own) for c in zip(*own)] if own else entry for own, entry in zip(members, book)]
+    coded = {i: [nearest(own[p], books[p]) for p in range(parts)] for i, own in cut.items()}
+    errors = {i: sum(e for e, _ in own) for i, own in coded.items()}
+    by_label = Counter()
+    for i, error in errors.items():
+        by_label[labels[i]] += error
+    return {i: ("".join(f"{k:02x}" for _, k in own), errors[i], by_label[labels[i]]) for i, own in coded.items()}, books
+
+
+def lines_kept(texts: dict[int, str | None]) -> dict[int, tuple[int, int, str]]:
+    """Lines before, lines dropped and the text that is left."""
+    holders: dict[str, set[int]] = {}
+
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\f\r").translate(LOWER)
+
+    for i, text in texts.items():
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    kept = {}
+    for i, text in texts.items():
+        lines = (text or "").split("\n")
+        left = [line for line in lines if len(key(line)) < 10 or min(holders[key(line)]) == i]
+        kept[i] = len(lines), len(lines) - len(left), "\n".join(left)
+    return kept
+
+
+def _one_edit(a: str, b: str) -> bool:
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def spelling(counts: dict[str, int]) -> dict[str, tuple]:
+    """Count, near words, form, the form's count and root of every word."""
+    near = {w: [v for v in counts if abs(len(v) - len(w)) <= 1 and _one_edit(w, v)] for w in counts}
+    form = {}
+    for w, own in near.items():
+        best = min(own, key=lambda v: (-counts[v], v), default=None)
+        form[w] = best if best and counts[best] >= 2 * counts[w] else None
+
+    def root(w: str) -> str:
+        return root(form[w]) if form[w] else w
+
+    return {w: (n, len(near[w]), form[w], counts.get(form[w]), root(w)) for w, n in counts.items()}
