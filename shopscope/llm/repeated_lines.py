@@ -26,13 +26,19 @@ DEALS = 1000
 
 
 def hashed_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """``doc, text_hash, position, hash, hash2`` of each line of at least ``min_chars`` characters."""
+    """``doc, text_hash, position, hash, hash2`` of each line of at least ``min_chars`` characters.
+
+    They are written once, as they are counted first and then looked up.
+    """
     lines = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(F.split(text_col, "\n")).alias("position", "line")
     )
-    key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), UPPER, LOWER)
-    keyed = lines.select("doc", "text_hash", "position", key.alias("key")).filter(F.char_length("key") >= min_chars)
-    return keyed.select("doc", "text_hash", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"))
+    line = F.btrim("line", F.lit(WHITE_SPACE))
+    key = F.translate("line", UPPER, LOWER)
+    keyed = lines.withColumn("line", line).filter(F.char_length("line") >= min_chars).withColumn("line", key)
+    path = f"{run_folder(docs.sparkSession, 'repeated_lines')}/lines"
+    keyed.select("doc", "text_hash", "position", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def lines_to_drop(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_documents: int) -> DataFrame:
