@@ -8,6 +8,8 @@ Everything is built from Spark's own column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,14 +69,33 @@ def _packed_windows(tokens: Column, size: int) -> Column:
 
 
 def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) -> DataFrame:
-    """Add how many words lie in runs of ``size`` words that the text holds twice or more."""
+    """Add how many words lie in runs of ``size`` words that the text holds twice or more.
+
+    Runs whose shortened hashes agree are compared word by word. In a very long text different runs
+    can share such a hash and lie between equal ones; these runs are then sorted by their words.
+    """
     bits = F.length(F.bin(F.size(tokens))).cast("int")
-    same = lambda a, b: F.coalesce(F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits), F.lit(False))
-    repeated = F.filter("_windows", lambda key, i: same(key, F.get("_windows", i + 1)) | same(key, F.get("_windows", i - 1)))
     place = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-    covered = F.flatten(F.transform(repeated, lambda key: F.array(*[place(key) + k for k in range(size)])))
-    # The windows are a column of their own, so that they are built once and not for each element.
-    return df.withColumn("_windows", _packed_windows(F.col(tokens), size)).withColumn(name, F.size(F.array_distinct(covered)).cast("long")).drop("_windows")
+    run = lambda key: [F.get(tokens, place(key) + k) for k in range(size)]
+    same_hash = lambda a, b: F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
+    same_words = lambda a, b: F.array(*run(a)) == F.array(*run(b))
+
+    def beside_equal(keys: str, same: Callable[[Column, Column], Column]) -> Column:
+        matches = lambda key, i: F.coalesce(same(key, F.get(keys, i)), F.lit(False))
+        return F.filter(keys, lambda key, i: matches(key, i + 1) | matches(key, i - 1))
+
+    by_words = F.transform(F.array_sort(F.transform("_alike", lambda key: F.struct(F.array(*run(key)).alias("run"), key.alias("key")))), lambda s: s["key"])
+    covered = F.flatten(F.transform("_repeated", lambda key: F.array(*[place(key) + k for k in range(size)])))
+    # Arrays are columns of their own, so that they are built once and not for each element.
+    return (
+        df.withColumn("_windows", _packed_windows(F.col(tokens), size))
+        .withColumn("_alike", beside_equal("_windows", same_hash))
+        .withColumn("_repeated", beside_equal("_alike", same_words))
+        .withColumn("_alike", F.when(F.size("_repeated") < F.size("_alike"), by_words))
+        .withColumn("_repeated", F.when(F.col("_alike").isNull(), F.col("_repeated")).otherwise(beside_equal("_alike", same_words)))
+        .withColumn(name, F.size(F.array_distinct(covered)).cast("long"))
+        .drop("_windows", "_alike", "_repeated")
+    )
 
 
 def line_fails(line: Column) -> Column:
