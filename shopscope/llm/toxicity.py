@@ -23,10 +23,14 @@ FACTORS = 4
 STEM_BYTES = (6, 7)
 #: At most this many labelled texts of each class are learned from, chosen by a hash of their ids.
 SAMPLE_PER_CLASS = 8_000
-#: Terms in fewer of the sampled texts have no weight, nor have terms whose shares in the two
-#: classes differ by less than this many standard errors.
+#: Terms have a weight if they are in so many of the sampled texts and their shares in the two
+#: classes differ by so many standard errors,
 MIN_TEXTS = 4
 MIN_DIFFERENCE = 3.5
+#: or if this holds for their meetings with another term. There are far more pairs than terms, so
+#: chance differences are larger.
+MIN_PAIR_TEXTS = 20
+MIN_PAIR_DIFFERENCE = 7
 
 
 @dataclass
@@ -66,6 +70,46 @@ def _margins(model: Model, terms: np.ndarray, first: np.ndarray) -> np.ndarray:
     return model.bias + _per_text(model.weights[terms], first) + pairs
 
 
+def _difference(positive: np.ndarray, negative: np.ndarray, of_positive: int, of_negative: int) -> np.ndarray:
+    """How many standard errors two shares are apart, from the counts in both classes."""
+    if not of_positive or not of_negative:
+        return np.zeros(len(positive))
+    share = (positive + negative) / (of_positive + of_negative)
+    error = np.sqrt(share * (1 - share) * (1 / of_positive + 1 / of_negative)) + 1e-12
+    return np.abs(positive / of_positive - negative / of_negative) / error
+
+
+def _meeting_terms(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, alone: np.ndarray, in_texts: np.ndarray) -> np.ndarray:
+    """Terms that tell the classes apart by meeting another one, though not alone.
+
+    Two terms that are not in ``alone`` count together over all texts; with one that is, the other
+    counts within its texts. Texts are bits, so the meetings of a term with all others are a few operations.
+    """
+    frequent = np.flatnonzero(in_texts >= MIN_PAIR_TEXTS)
+    place = np.full(len(in_texts), -1)
+    place[frequent] = np.arange(len(frequent))
+    bits, total = [], []
+    for label in (1, 0):
+        number = np.cumsum(labels == label) - 1
+        chosen = (labels[owner] == label) & (place[terms] >= 0)
+        held, text = place[terms[chosen]], number[owner[chosen]]
+        own = np.zeros((len(frequent), int((labels == label).sum()) // 64 + 1), np.uint64)
+        np.bitwise_or.at(own, (held, text // 64), np.uint64(1) << (text % 64).astype(np.uint64))
+        bits.append(own)
+        total.append(int((labels == label).sum()))
+    found = np.zeros(len(in_texts), bool)
+    others = np.flatnonzero(~alone[frequent])
+    bits_of_others = [own[others] for own in bits]
+    for term in range(len(frequent)):
+        since = 0 if alone[frequent[term]] else int(np.searchsorted(others, term, side="right"))
+        positive, negative = (np.bitwise_count(own[since:] & whole[term]).sum(1, dtype=np.int64) for own, whole in zip(bits_of_others, bits))
+        of = [int(np.bitwise_count(whole[term]).sum()) for whole in bits] if alone[frequent[term]] else total
+        telling = (positive + negative >= MIN_PAIR_TEXTS) & (_difference(positive, negative, *of) >= MIN_PAIR_DIFFERENCE)
+        found[frequent[others[since:][telling]]] = True
+        found[frequent[term]] |= telling.any()
+    return found
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, rounds: int = 150, rate: float = 0.05, decay: float = 2e-4, seed: int = 7) -> Model:
     """Fit by full-batch Adam steps on the logistic loss.
 
@@ -77,10 +121,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, rou
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     in_texts, in_positive = np.bincount(terms, minlength=size), np.bincount(terms[labels[owner] == 1], minlength=size)
     positive, negative = int((labels == 1).sum()), int((labels == 0).sum())
-    share = in_texts / len(labels)
-    error = np.sqrt(share * (1 - share) * (1 / positive + 1 / negative)) + 1e-12
-    difference = np.abs(in_positive / positive - (in_texts - in_positive) / negative)
-    known = (in_texts >= MIN_TEXTS) & (difference >= MIN_DIFFERENCE * error)
+    known = (in_texts >= MIN_TEXTS) & (_difference(in_positive, in_texts - in_positive, positive, negative) >= MIN_DIFFERENCE)
+    known |= _meeting_terms(terms, owner, labels, known, in_texts)
     kept = known[terms]
     used, columns = np.unique(terms[kept], return_inverse=True)
     owner = owner[kept]
