@@ -25,6 +25,8 @@ ARCHIVE_BYTES = 256 << 20
 #: Ranges at most this far apart are read at once, up to READ_BYTES together.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Archives of this size are read by one task, smaller ones by as many as there are cores.
+TASK_BYTES = 256 << 20
 
 INDEX = "archive string, offset long, length long, url string, payload_digest string, record_type string, page_id long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -115,11 +117,11 @@ def write_archives(
     files, root = _file_system(folder)
     files.create_dir(root, recursive=True)
     payload = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("html"))
-    keyed = rows.filter(F.octet_length("html") >= min_shared_bytes).select("page_id", F.sha2("html", 256).alias("key"))
+    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("html"), F.sha2(payload, 256).alias("key"))
+    keyed = rows.filter(F.octet_length("html") >= min_shared_bytes).select("page_id", "key")
     stored = keyed.groupBy("key").agg(F.max("page_id").alias("stored"))
-    revisits = keyed.join(stored, "key").filter(F.col("page_id") != F.col("stored")).select("page_id", F.col("stored").alias("refers_to")).distinct()
-    ready = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    revisits = keyed.join(stored, "key").filter(F.col("page_id") != F.col("stored")).select("page_id", "key", F.col("stored").alias("refers_to")).distinct()
+    ready = rows.join(revisits, ["page_id", "key"], "left").select("page_id", "url", "html", "refers_to")
     ready.mapInArrow(partial(_write, folder=folder, archive_bytes=archive_bytes), INDEX).write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -147,8 +149,10 @@ def read_records(index: DataFrame, folder: str, gap: int = GAP_BYTES, most: int
     """The records that the rows of ``index`` point to, with their payloads.
 
     ``index`` may be any selection of the written index. Rows are range-partitioned by file and
-    offset, so that a large archive is read by many tasks.
+    offset into as many tasks as the records' total length needs.
     """
     rows = index.select("archive", "offset", "length")
-    sorted_rows = rows.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    total = rows.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-total // TASK_BYTES), min(-(-total // READ_BYTES), index.sparkSession.sparkContext.defaultParallelism), 1)
+    sorted_rows = rows.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return sorted_rows.mapInArrow(partial(_read, folder=folder, gap=gap, most=most), RECORDS)
