@@ -217,8 +217,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Two documents link when their sets of ``size``-word n-grams have a Jaccard similarity of at least
     ``percent`` / 100. ``component_id`` is the smallest id that links lead to, its own included. A text of
-    fewer words is one n-gram; empty and null texts have none and link with nothing. Rows that share an
-    id count as linked; rows without an id stay alone, with a null component.
+    fewer words is one n-gram; empty and null texts have none and link with nothing. Ids must be unique:
+    rows that share one are compared as if they had ids of their own. Rows without an id stay alone, with a
+    null component.
     """
     spark = docs.sparkSession
     run = run_folder(spark, "ngram_join")

@@ -88,7 +88,6 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redact_documents(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the found spans redacted; rows without findings stay as they are."""
-    hits = found.filter(F.size("spans") > 0).select("blob", F.col("spans").alias("_spans")).dropDuplicates(["blob"])
-    keyed = docs.withColumn("_blob", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    joined = keyed.join(hits, F.col("_blob") == F.col("blob"), "left")
+    hits = found.filter(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+    joined = docs.join(hits, F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_blob"), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col("_spans")))).select(*docs.columns)
