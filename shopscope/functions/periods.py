@@ -51,7 +51,7 @@ def _parse_day(value: str | date) -> date:
     if isinstance(value, date):
         return value
     try:
-        return date.fromisoformat(value.strip()[:10])
+        return datetime.fromisoformat(value.strip()).date()
     except ValueError as exc:
         raise ValueError(f"not a date: {value!r}") from exc
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopscope.functions.periods import ts_literal
@@ -45,10 +45,6 @@ def active_sessions(presence: DataFrame) -> DataFrame:
     return presence.agg(F.count(F.lit(1)).alias("active_sessions"))
 
 
-def _epoch(c: Column) -> Column:
-    return F.unix_seconds(c)
-
-
 def live_count_series(
     beats: DataFrame,
     start: datetime,
@@ -65,38 +61,31 @@ def live_count_series(
         (F.col("received_at") >= ts_literal(start - timedelta(seconds=ttl)))
         & (F.col("received_at") < ts_literal(end + timedelta(seconds=1)))
     )
-    secs = recent.select("session_id", _epoch(F.col("ts")).alias("s"))
-    return live_count_series_from_seconds(secs, start, end, every, ttl)
-
-
-def live_count_series_from_seconds(
-    secs: DataFrame,
-    start: datetime,
-    end: datetime,
-    every: int = SAMPLE_EVERY_SECONDS,
-    ttl: int = PRESENCE_TTL_SECONDS,
-) -> DataFrame:
-    """The tick series from (session, epoch second) rows.
-
-    Rows are reduced to distinct (session, second), then each is expanded to the ticks
-    it counts at (at most ``ttl / every + 1``), so counting distinct sessions per tick
-    needs no per-session window and no session is gathered in one task.
-    """
-    first_tick = -(-int(_utc_epoch(start)) // every)
-    last_tick = int(_utc_epoch(end)) // every
-    lo = F.ceil(F.col("s") / every)
-    hi = F.floor((F.col("s") + ttl) / every)
+    first_tick, last_tick = tick_range(start, end, every)
+    # Distinct (session, second) rows are expanded to the ticks they count at (at most ``ttl / every + 1``),
+    # so counting sessions per tick needs no per-session window and no session is gathered in one task.
+    second = F.unix_seconds("ts")
     ticks = (
-        secs.select("session_id", "s")
+        recent.select("session_id", second.alias("s"))
         .distinct()
-        .select("session_id", F.explode(F.sequence(lo, hi)).alias("k"))
+        .select("session_id", F.explode(F.sequence(F.ceil(F.col("s") / every), F.floor((F.col("s") + ttl) / every))).alias("k"))
         .filter(F.col("k").between(first_tick, last_tick))
         .groupBy("k")
         .agg(F.count_distinct("session_id").alias("active_sessions"))
     )
-    grid = secs.sparkSession.range(first_tick, last_tick + 1).withColumnRenamed("id", "k")
+    return on_every_tick(ticks, first_tick, last_tick, every)
+
+
+def tick_range(start: datetime, end: datetime, every: int = SAMPLE_EVERY_SECONDS) -> tuple[int, int]:
+    """Numbers of the first and last tick from ``start`` to ``end``."""
+    return -(-int(_utc_epoch(start)) // every), int(_utc_epoch(end)) // every
+
+
+def on_every_tick(counts: DataFrame, first: int, last: int, every: int = SAMPLE_EVERY_SECONDS) -> DataFrame:
+    """``tick, active_sessions`` in order, from counts per tick number ``k``; missing ticks count zero."""
+    grid = counts.sparkSession.range(first, last + 1).withColumnRenamed("id", "k")
     return (
-        grid.join(ticks, "k", "left")
+        grid.join(counts, "k", "left")
         .select(
             F.timestamp_seconds(F.col("k") * every).alias("tick"),
             F.coalesce("active_sessions", F.lit(0).cast("bigint")).alias("active_sessions"),

@@ -17,7 +17,7 @@ from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
 from shopscope.operators import customers, faults, funnel, geo, identity, kpis, merchandise, payments, presence, profiles, repurchase, risk_model, trends
 from shopscope.plans.load import write_table
-from shopscope.plans.store import Store, report_as_of, report_current, report_periods
+from shopscope.plans.store import Store, month_start, report_as_of, report_current, report_periods
 from shopscope.sources import reconcile
 from shopscope.sources.orders import newest_versions
 
@@ -353,9 +353,8 @@ def active_sessions(spark: SparkSession, location: str, as_of=None) -> DataFrame
 def live_count_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Active sessions every 20 s from the start of the as-of month to the as-of time."""
     at = report_as_of(spark, as_of)
-    month_start = at.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
     beats = presence.heartbeats(Store(spark, location).tracker_hits())
-    return presence.live_count_series(beats, month_start, at)
+    return presence.live_count_series(beats, month_start(at), at)
 
 
 def approx_daily_sessions(spark: SparkSession, location: str) -> DataFrame:

@@ -825,6 +825,32 @@ counts AS (SELECT k, count(DISTINCT session_id) AS n FROM hit_ticks GROUP BY k)
 SELECT make_timestamp(t.k * 20 * 1000000) AS tick, coalesce(c.n, 0) AS active_sessions
 FROM ticks t LEFT JOIN counts c USING (k) ORDER BY tick"""
 
+# Each tick's latest heartbeat per present session, compared with the tick before.
+PRESENCE_CHANGES_SQL = """
+WITH beats AS (
+  SELECT DISTINCT regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id,
+         epoch(date_trunc('second', timezone('UTC', received_at)))::BIGINT AS s
+  FROM tracker_hits WHERE action = 'heartbeat'
+),
+bounds AS (
+  SELECT CAST(epoch(TIMESTAMP '2024-12-01 00:00:00') AS BIGINT) // 20 AS first,
+         CAST(epoch(TIMESTAMP '2024-12-31 23:59:40') AS BIGINT) // 20 AS last
+),
+seen AS (
+  SELECT session_id, s, unnest(range(CAST(ceil(s / 20.0) AS BIGINT), CAST(floor((s + 300) / 20.0) AS BIGINT) + 1)) AS k
+  FROM beats WHERE session_id <> ''
+),
+present AS (
+  SELECT k, session_id, max(s) AS s FROM seen, bounds WHERE k BETWEEN first AND last GROUP BY k, session_id
+),
+compared AS (
+  SELECT coalesce(now.k, before.k + 1) AS k, coalesce(now.session_id, before.session_id) AS session_id, now.s AS s, before.s AS old_s
+  FROM present now FULL JOIN present before ON now.session_id = before.session_id AND now.k = before.k + 1
+)
+SELECT make_timestamp(k * 20 * 1000000) AS tick, session_id, CASE WHEN s IS NULL THEN 'delete' ELSE 'upsert' END AS change,
+       make_timestamp(s * 1000000) AS last_seen
+FROM compared, bounds WHERE k <= last AND s IS DISTINCT FROM old_s"""
+
 DAILY_SALES_STREAM_SQL = _with(FACTS_CTE) + """
 SELECT CAST(created_at AS DATE) AS day,
        CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
@@ -851,6 +877,7 @@ REFERENCE_SQL.update({
     "daily_funnel_counts": DAILY_FUNNEL_COUNTS_SQL,
     "session_funnel_summary": SESSION_FUNNEL_SUMMARY_SQL,
     "live_count_series": LIVE_COUNT_SERIES_SQL,
+    "presence_changes": PRESENCE_CHANGES_SQL,
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
     "heartbeat_presence_stream": HEARTBEAT_PRESENCE_STREAM_SQL,
 })

@@ -231,6 +231,10 @@ def report_as_of(spark: SparkSession, as_of: str | datetime | None) -> datetime:
     return parse_instant(as_of)
 
 
+def month_start(at: datetime) -> datetime:
+    return at.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+
+
 def report_periods(
     spark: SparkSession,
     as_of: str | datetime | None = None,
