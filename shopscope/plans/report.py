@@ -5,33 +5,41 @@ folds them into one row whose ``document`` column is the dashboard as JSON. Each
 is a bounded aggregate (top-k lists, a 168-cell grid, one row per day of the range), so
 the single row stays small whatever the store's size.
 
-``serve_snapshot`` stores the reports as snapshot tables keyed by range, as-of time,
-comparison flag and locale, and serves a stored snapshot while it is younger than
-``max_age``. The live visitor count is never stored.
+``serve_snapshot`` stores the reports as snapshots keyed by range, as-of time, comparison flag and
+locale, and serves a stored snapshot while it is younger than ``max_age``. Requests may come at the same
+time: each writes its own folder, and the one that is published first is served to all. The live visitor
+count is never stored.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shopscope.functions.numeric import MONEY_SUM
 from shopscope.functions.periods import Period, current_period
 from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence
 from shopscope.plans.store import Store, report_as_of, report_periods
+from shopscope.sources.published import Entries
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 SNAPSHOT_MAX_AGE = timedelta(minutes=15)
 REPORTS_AT_ONCE = 8
-#: The report that is written last.
-COMPLETE = "previous"
+NEVER_STORED = {"realtime_active_users"}
+#: Reports on raw lists of users and stock, which a load doesn't write; the others depend on the load alone.
+ON_RAW_LISTS = {"top_customers", "inventory"}
+
+
+def _zeros(headline: DataFrame) -> DataFrame:
+    """One row of zeros with the columns of a headline report."""
+    return headline.sparkSession.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in headline.schema])
 
 
 def dashboard_reports(store: Store, periods: list[Period], at: datetime, compare: bool = True) -> dict[str, DataFrame]:
@@ -47,7 +55,7 @@ def dashboard_reports(store: Store, periods: list[Period], at: datetime, compare
     if compare and len(periods) > 1:
         previous = headline.filter(F.col("period") == "previous").drop("period")
     else:
-        previous = store.spark.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in current.schema])
+        previous = _zeros(current)
     lines = store.period_lines(period)
     region_sales = geo.sales_by_region(facts, period)
     counts = funnel.funnel_counts(store.full_funnel_log(), period)
@@ -125,26 +133,31 @@ def snapshot_key(period: Period, as_of: datetime, compare: bool, locale: str = "
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One computed dashboard: ``computed_at`` is in seconds since 1970."""
+    """One published dashboard: ``computed_at`` is in seconds since 1970, ``folders`` says where each report is."""
 
-    path: str
     key: str
     computed_at: int
+    compare: bool
+    folders: dict[str, str]
 
     def read(self, spark: SparkSession, report: str) -> DataFrame:
-        rows = spark.read.parquet(f"{self.path}/{report}")
-        mine = (F.col("snapshot_key") == self.key) & (F.col("computed_at") == self.computed_at)
-        return rows.filter(mine).drop("snapshot_key", "computed_at")
+        rows = spark.read.parquet(f"{self.folders[report]}/{report}")
+        return rows if self.compare or report != "previous" else _zeros(rows)
 
 
 def newest_snapshot(spark: SparkSession, path: str, key: str) -> Snapshot | None:
-    """The last complete snapshot of a key."""
-    try:
-        stored = spark.read.parquet(f"{path}/{COMPLETE}")
-    except AnalysisException:
-        return None
-    newest = stored.filter(F.col("snapshot_key") == key).agg(F.max("computed_at")).first()[0]
-    return None if newest is None else Snapshot(path, key, int(newest))
+    """The last published snapshot of a key."""
+    value = Entries(spark, f"{path}/published/{key}").newest()[1]
+    return Snapshot(**value) if value else None
+
+
+def _write_reports(store: Store, periods: list[Period], at: datetime, folder: str, names: set[str] | None = None) -> dict[str, str]:
+    """Write the reports, or those of ``names``, below the new ``folder``; returns where each one is."""
+    reports = {name: df for name, df in dashboard_reports(store, periods, at).items() if name not in NEVER_STORED and (names is None or name in names)}
+    # The reports are small jobs of their own; side by side they fill the cluster.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        list(pool.map(lambda name: reports[name].write.parquet(f"{folder}/{name}"), reports))
+    return dict.fromkeys(reports, folder)
 
 
 def serve_snapshot(
@@ -159,26 +172,29 @@ def serve_snapshot(
 ) -> Snapshot:
     """The snapshot of these bounds if it is younger than ``max_age``, else a new one.
 
-    Each report is a table at ``{path}/{report}``, partitioned by key and time. New snapshots are
-    added and never replace one that a reader may still use. The report written last marks a
-    snapshot as complete, so a failed run is never served.
+    New snapshots never replace files that a reader may still use, and a failed run is never
+    published. Of several runs at the same time, all return the one that is published first. Loaded tables
+    never change, so keys that differ in comparison or locale only share the reports on them.
     """
+    spark, path = store.spark, path.rstrip("/")
     now = int((now or datetime.now(timezone.utc)).timestamp())
-    path, key = path.rstrip("/"), snapshot_key(current_period(periods), at, compare, locale)
-    found = newest_snapshot(store.spark, path, key)
-    if found and now - found.computed_at < max_age.total_seconds():
-        return found
-    reports = dashboard_reports(store, periods, at, compare)
-
-    def write(name: str) -> None:
-        stamped = reports[name].withColumns({"snapshot_key": F.lit(key), "computed_at": F.lit(now).cast("long")})
-        stamped.write.mode("append").partitionBy("snapshot_key", "computed_at").parquet(f"{path}/{name}")
-
-    # The reports are small jobs of their own; side by side they fill the cluster.
-    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
-        list(pool.map(write, reports.keys() - {"realtime_active_users", COMPLETE}))
-    write(COMPLETE)
-    return Snapshot(path, key, now)
+    period = current_period(periods)
+    key = snapshot_key(period, at, compare, locale)
+    published = Entries(spark, f"{path}/published/{key}")
+    number, value = published.newest()
+    if value and now - value["computed_at"] < max_age.total_seconds():
+        return Snapshot(**value)
+    folder = f"{path}/reports/{uuid.uuid4().hex}"
+    if store.tables:
+        shared = Entries(spark, f"{path}/shared/{hashlib.md5(f'{store.tables}|{period}|{at}|{len(periods)}'.encode()).hexdigest()}")
+        known = shared.newest()[1]
+        folders = known | _write_reports(store, periods, at, folder, ON_RAW_LISTS if known else None)
+        if not known:
+            shared.add(1, {name: f for name, f in folders.items() if name not in ON_RAW_LISTS})
+    else:
+        folders = _write_reports(store, periods, at, folder)
+    snapshot = Snapshot(key, now, compare, folders)
+    return snapshot if published.add(number + 1, asdict(snapshot)) else Snapshot(**published.newest()[1])
 
 
 def materialize_reports(

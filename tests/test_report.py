@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import threading
 import time
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta, timezone
 
-from shopscope.plans import jobs, report
-from shopscope.plans.store import END_SETTING, RANGE_SETTING, START_SETTING
+from shopscope.plans import jobs, load, report
+from shopscope.plans.store import END_SETTING, RANGE_SETTING, START_SETTING, Store, report_as_of, report_periods
 from tests.conftest import data_dir
 
 DASHBOARD_KEYS = {
@@ -53,7 +55,8 @@ def test_snapshots_are_reused_while_fresh(spark):
     out = tempfile.mkdtemp(prefix="shopscope-snapshots-")
     first = report.materialize_reports(spark, location, out)
     assert report.materialize_reports(spark, location, out) == first
-    assert set(os.listdir(out)) == DASHBOARD_KEYS - {"realtime_active_users"}
+    assert set(first.folders) == DASHBOARD_KEYS - {"realtime_active_users"}
+    assert all(set(os.listdir(folder)) == set(first.folders) for folder in first.folders.values())
     time.sleep(1)
     renewed = report.materialize_reports(spark, location, out, max_age=timedelta(0))
     assert renewed.key == first.key and renewed.computed_at > first.computed_at
@@ -63,9 +66,41 @@ def test_snapshots_are_reused_while_fresh(spark):
         assert snapshot.read(spark, "previous").first()["sales"] == want["previous"]
 
 
+def test_simultaneous_requests_share_one_snapshot(spark, monkeypatch):
+    location, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="shopscope-snapshots-")
+    periods, at = report_periods(spark), report_as_of(spark, None)
+    now = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    reports = report.dashboard_reports
+    both = threading.Barrier(2)
+
+    def few_reports(*args):
+        both.wait()  # neither request has published yet
+        return {name: df for name, df in reports(*args).items() if name in ("current", "previous", "inventory")}
+
+    monkeypatch.setattr(report, "dashboard_reports", few_reports)
+    with ThreadPoolExecutor(2) as pool:
+        served = list(pool.map(lambda _: report.serve_snapshot(Store(spark, location), periods, at, out, now=now), range(2)))
+    assert served[0] == served[1] == report.newest_snapshot(spark, out, served[0].key)
+    assert served[0].read(spark, "current").count() == 1
+
+
+def test_keys_of_one_load_share_reports(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="shopscope-snapshots-")
+    store = load.load_tables(spark, data_dir("sf0.001"), f"{out}/tables")
+    periods, at = report_periods(spark), report_as_of(spark, None)
+    written = []
+    write = report._write_reports
+    monkeypatch.setattr(report, "_write_reports", lambda *args: written.append(args[4]) or write(*args))
+    with_previous = report.serve_snapshot(store, periods, at, out)
+    without = report.serve_snapshot(store, periods, at, out, compare=False)
+    store.release()
+    assert written == [None, report.ON_RAW_LISTS] and with_previous.key != without.key
+    assert without.read(spark, "current").collect() == with_previous.read(spark, "current").collect()
+    assert set(without.read(spark, "previous").first()) == {0} and with_previous.read(spark, "previous").first()["orders"] > 0
+
+
 def test_missing_optional_tables_read_as_empty(spark):
     from shopscope.operators import kpis
-    from shopscope.plans.store import Store, report_periods
 
     empty = tempfile.mkdtemp(prefix="shopscope-no-tables-")
     store = Store(spark, empty)
