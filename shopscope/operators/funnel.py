@@ -125,7 +125,7 @@ def funnel_log_with(funnel_log: DataFrame, appended: DataFrame) -> DataFrame:
     return funnel_log.select("id", "session_id", "event_type", "created_at").unionByName(appended)
 
 
-def _step_events(log: DataFrame, offset_hours: int) -> DataFrame:
+def step_events(log: DataFrame, offset_hours: int) -> DataFrame:
     """Log rows of the six step types with their UTC time ``at``."""
     return log.filter(F.col("event_type").isin(STEP_TYPES)).select(
         "session_id", "event_type", local_to_utc(F.col("created_at"), offset_hours).alias("at")
@@ -148,7 +148,7 @@ def funnel_counts(log: DataFrame, period: Period, offset_hours: int = STORE_UTC_
     Steps are counted independently, so a later step can exceed an earlier one.
     """
     counts = (
-        _step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours)
+        step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours)
         .groupBy("event_type")
         .agg(F.count_distinct("session_id").alias("sessions"))
     )
@@ -199,7 +199,7 @@ def funnel_dropoff(counts: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def daily_funnel_counts(log: DataFrame, period: Period, offset_hours: int = STORE_UTC_OFFSET_HOURS) -> DataFrame:
     """Distinct sessions per step and UTC day; each active day has all six steps."""
-    events = _step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours).withColumn(
+    events = step_events(log.filter(_stored_in_period(period, offset_hours)), offset_hours).withColumn(
         "day", F.to_date("at")
     )
     counts = events.groupBy("day", "event_type").agg(F.count_distinct("session_id").alias("sessions"))
@@ -223,7 +223,7 @@ def session_funnel_summary(log: DataFrame, offset_hours: int = STORE_UTC_OFFSET_
         F.min(F.when(F.col("event_type") == t, F.col("at"))).alias(name)
         for (_, t), name in zip(FUNNEL_STEPS, FIRST_COLUMNS)
     ]
-    summary = _step_events(log, offset_hours).groupBy("session_id").agg(*firsts)
+    summary = step_events(log, offset_hours).groupBy("session_id").agg(*firsts)
     reached = [F.col(name).isNotNull() for name in FIRST_COLUMNS]
     deepest = F.greatest(*[F.when(r, F.lit(s)) for r, (s, _) in zip(reached, FUNNEL_STEPS)])
     count = sum((F.when(r, 1).otherwise(0) for r in reached), F.lit(0))

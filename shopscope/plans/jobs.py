@@ -8,16 +8,17 @@ extracts as ``{table}.parquet``. Report jobs take an optional ``as_of`` and ``ra
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import customers, faults, funnel, geo, identity, kpis, merchandise, payments, presence, profiles, repurchase, risk_model, trends
+from shopscope.operators import customers, faults, funnel, geo, history, identity, kpis, merchandise, payments, presence, profiles, repurchase, risk_model, trends
 from shopscope.plans.load import write_table
 from shopscope.plans.store import Store, month_start, report_as_of, report_current, report_periods
+from shopscope.session import run_folder
 from shopscope.sources import reconcile
 from shopscope.sources.orders import newest_versions
 
@@ -87,6 +88,18 @@ def range_kpis(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return kpis.range_kpis(Store(spark, location).facts(), ranges)
 
 
+def history_start(at: datetime) -> date:
+    """Histories begin with the year before that of the as-of time."""
+    return date(at.year - 1, 1, 1)
+
+
+def kpi_history(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """The headline figures of every preset range at the end of each day."""
+    at, store = report_as_of(spark, as_of), Store(spark, location)
+    ranges = history.past_ranges(spark, history_start(at), at.date())
+    return history.headline_of_ranges(store.facts(), store.lifetime(), store.visits(), ranges)
+
+
 def new_customers(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Customers whose first valid order ever falls in the current or previous period."""
     return kpis.new_customers(Store(spark, location).lifetime(), report_periods(spark, as_of, range_name))
@@ -323,6 +336,14 @@ def funnel_counts(spark: SparkSession, location: str, as_of=None, range_name=Non
     return funnel.funnel_counts(Store(spark, location).full_funnel_log(), report_current(spark, as_of, range_name))
 
 
+def funnel_history(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Distinct sessions per funnel step for every preset range at the end of each day, from a written rollup."""
+    at = report_as_of(spark, as_of)
+    path = f"{run_folder(spark, 'funnel_history')}/rollup"
+    history.funnel_rollup(Store(spark, location).full_funnel_log()).write.parquet(path)
+    return history.funnel_history(spark.read.parquet(path), history_start(at), at.date())
+
+
 def funnel_dropoff(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
     """Each funnel step's share of the traffic base and its drop-off from the previous step."""
     counts = funnel_counts(spark, location, as_of, range_name)

@@ -851,6 +851,41 @@ SELECT make_timestamp(k * 20 * 1000000) AS tick, session_id, CASE WHEN s IS NULL
        make_timestamp(s * 1000000) AS last_seen
 FROM compared, bounds WHERE k <= last AND s IS DISTINCT FROM old_s"""
 
+PAST_RANGES_CTE = """
+past AS (
+  SELECT CAST(d AS DATE) AS day, r.name AS "range", d - to_days(r.back) AS s, d + INTERVAL 86399 SECOND AS e
+  FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) t(d),
+       (VALUES ('7days', 6), ('30days', 29), ('90days', 89), ('6months', 179), ('12months', 364)) r(name, back)
+)"""
+
+KPI_HISTORY_SQL = _with(FACTS_CTE, VISITS_CTE, PAST_RANGES_CTE) + """,
+o AS (
+  SELECT day, "range", CAST(greatest(coalesce(sum(f.total), 0) - coalesce(sum(f.refund), 0), 0) AS DECIMAL(38,8)) AS sales, count(f.order_id) AS orders
+  FROM past LEFT JOIN facts f ON f.created_at BETWEEN s AND e GROUP BY 1, 2
+),
+c AS (
+  SELECT day, "range", count(l.customer_key) AS new_customers
+  FROM past LEFT JOIN lifetime l ON l.first_order_at BETWEEN s AND e AND l.customer_key IS NOT NULL GROUP BY 1, 2
+),
+v AS (
+  SELECT day, "range", count(v.visit_id) AS sessions, count(*) FILTER (WHERE v.hits <= 1) AS bounced, coalesce(sum(v.hits), 0) AS hit_sum, count(v.hits) AS hit_count
+  FROM past LEFT JOIN visits v ON v.last_visit BETWEEN s AND e GROUP BY 1, 2
+)
+SELECT day, "range", s AS "start", e AS "end", sales, orders, CASE WHEN orders > 0 THEN CAST(sales AS DOUBLE) / orders ELSE 0.0 END AS aov,
+       new_customers, sessions, CASE WHEN sessions > 0 THEN 100.0::DOUBLE * bounced / sessions ELSE 0.0 END AS bounce_rate,
+       CASE WHEN hit_count > 0 THEN CAST(sign(hit_sum) * ((2 * abs(hit_sum * 45) + hit_count) // (2 * hit_count)) AS BIGINT) ELSE 0 END AS avg_duration,
+       CASE WHEN sessions > 0 THEN 100.0::DOUBLE * orders / sessions ELSE 0.0 END AS conversion_rate
+FROM past JOIN o USING (day, "range") JOIN c USING (day, "range") JOIN v USING (day, "range")"""
+
+FUNNEL_HISTORY_SQL = _with(HITS_CTE, PAST_RANGES_CTE) + """,
+seen AS (SELECT DISTINCT step, session_id, CAST(utc_at AS DATE) AS seen_day FROM step_events),
+counts AS (
+  SELECT p.day, p."range", s.step, count(DISTINCT s.session_id) AS sessions
+  FROM past p JOIN seen s ON s.seen_day BETWEEN CAST(p.s AS DATE) AND p.day GROUP BY 1, 2, 3
+)
+SELECT p.day, p."range", CAST(s.step AS INTEGER) AS step, s.event_type, coalesce(c.sessions, 0) AS sessions
+FROM past p CROSS JOIN steps s LEFT JOIN counts c ON c.day = p.day AND c."range" = p."range" AND c.step = s.step"""
+
 DAILY_SALES_STREAM_SQL = _with(FACTS_CTE) + """
 SELECT CAST(created_at AS DATE) AS day,
        CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
@@ -877,6 +912,8 @@ REFERENCE_SQL.update({
     "daily_funnel_counts": DAILY_FUNNEL_COUNTS_SQL,
     "session_funnel_summary": SESSION_FUNNEL_SUMMARY_SQL,
     "live_count_series": LIVE_COUNT_SERIES_SQL,
+    "kpi_history": KPI_HISTORY_SQL,
+    "funnel_history": FUNNEL_HISTORY_SQL,
     "presence_changes": PRESENCE_CHANGES_SQL,
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
     "heartbeat_presence_stream": HEARTBEAT_PRESENCE_STREAM_SQL,
