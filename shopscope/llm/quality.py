@@ -18,6 +18,8 @@ from shopscope.session import run_folder
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Up to so many words, 51 bits or more are left of each hash: one text in 200 million has two different runs that agree.
+HASHED_WORDS = 4096
 #: Documents that lose more than this share of their characters are rejected.
 MAX_LOST_SHARE = 0.5
 #: Lines with fewer words than this are kept without final punctuation, as headings.
@@ -71,8 +73,8 @@ def _packed_windows(tokens: Column, size: int) -> Column:
 def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) -> DataFrame:
     """Add how many words lie in runs of ``size`` words that the text holds twice or more.
 
-    Runs whose shortened hashes agree are compared word by word. In a very long text different runs
-    can share such a hash and lie between equal ones; these runs are then sorted by their words.
+    Runs are equal if their shortened hashes are. The longer a text, the shorter these hashes: above
+    ``HASHED_WORDS`` words, runs with equal hashes are sorted by their words and compared word by word.
     """
     bits = F.length(F.bin(F.size(tokens))).cast("int")
     place = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
@@ -84,17 +86,17 @@ def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) ->
         matches = lambda key, i: F.coalesce(same(key, F.get(keys, i)), F.lit(False))
         return F.filter(keys, lambda key, i: matches(key, i + 1) | matches(key, i - 1))
 
+    long_text = F.size(tokens) > HASHED_WORDS
     by_words = F.transform(F.array_sort(F.transform("_alike", lambda key: F.struct(F.array(*run(key)).alias("run"), key.alias("key")))), lambda s: s["key"])
     covered = F.flatten(F.transform("_repeated", lambda key: F.array(*[place(key) + k for k in range(size)])))
     # Arrays are columns of their own, so that they are built once and not for each element.
     return (
         df.withColumn("_windows", _packed_windows(F.col(tokens), size))
         .withColumn("_alike", beside_equal("_windows", same_hash))
-        .withColumn("_repeated", beside_equal("_alike", same_words))
-        .withColumn("_alike", F.when(F.size("_repeated") < F.size("_alike"), by_words))
-        .withColumn("_repeated", F.when(F.col("_alike").isNull(), F.col("_repeated")).otherwise(beside_equal("_alike", same_words)))
+        .withColumn("_sorted", F.when(long_text, by_words))
+        .withColumn("_repeated", F.when(long_text, beside_equal("_sorted", same_words)).otherwise(F.col("_alike")))
         .withColumn(name, F.size(F.array_distinct(covered)).cast("long"))
-        .drop("_windows", "_alike", "_repeated")
+        .drop("_windows", "_alike", "_sorted", "_repeated")
     )
 
 
