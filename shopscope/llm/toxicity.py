@@ -27,8 +27,9 @@ SAMPLE_PER_CLASS = 8_000
 #: classes differ by so many standard errors,
 MIN_TEXTS = 4
 MIN_DIFFERENCE = 3.5
-#: or if this holds for their meetings with another term. There are far more pairs than terms, so
-#: chance differences are larger.
+#: or if this holds for their meetings with another term, in at most so many texts of each class. There
+#: are far more pairs than terms, so chance differences are larger.
+PAIR_TEXTS_PER_CLASS = 2_000
 MIN_PAIR_TEXTS = 20
 MIN_PAIR_DIFFERENCE = 7
 
@@ -79,32 +80,39 @@ def _difference(positive: np.ndarray, negative: np.ndarray, of_positive: int, of
     return np.abs(positive / of_positive - negative / of_negative) / error
 
 
-def _meeting_terms(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, alone: np.ndarray, in_texts: np.ndarray) -> np.ndarray:
+def _meeting_terms(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, alone: np.ndarray) -> np.ndarray:
     """Terms that tell the classes apart by meeting another one, though not alone.
 
     Two terms that are not in ``alone`` count together over all texts; with one that is, the other
     counts within its texts. Texts are bits, so the meetings of a term with all others are a few operations.
     """
-    frequent = np.flatnonzero(in_texts >= MIN_PAIR_TEXTS)
-    place = np.full(len(in_texts), -1)
+    chosen = [np.flatnonzero(labels == label)[:PAIR_TEXTS_PER_CLASS] for label in (1, 0)]
+    number = np.full(len(labels), -1)
+    for own in chosen:
+        number[own] = np.arange(len(own))
+    kept = number[owner] >= 0
+    terms, owner = terms[kept], owner[kept]
+    # With fewer texts, a difference can't be large enough even if all are of one class.
+    least = max(MIN_PAIR_TEXTS, int(MIN_PAIR_DIFFERENCE**2 * min(map(len, chosen)) / max(map(len, chosen))))
+    frequent = np.flatnonzero(np.bincount(terms, minlength=len(alone)) >= least)
+    place = np.full(len(alone), -1)
     place[frequent] = np.arange(len(frequent))
-    bits, total = [], []
-    for label in (1, 0):
-        number = np.cumsum(labels == label) - 1
-        chosen = (labels[owner] == label) & (place[terms] >= 0)
-        held, text = place[terms[chosen]], number[owner[chosen]]
-        own = np.zeros((len(frequent), int((labels == label).sum()) // 64 + 1), np.uint64)
-        np.bitwise_or.at(own, (held, text // 64), np.uint64(1) << (text % 64).astype(np.uint64))
-        bits.append(own)
-        total.append(int((labels == label).sum()))
-    found = np.zeros(len(in_texts), bool)
+    bits = []
+    for label, own in zip((1, 0), chosen):
+        held = (labels[owner] == label) & (place[terms] >= 0)
+        text = number[owner[held]]
+        members = np.zeros((len(frequent), len(own) // 64 + 1), np.uint64)
+        np.bitwise_or.at(members, (place[terms[held]], text // 64), np.uint64(1) << (text % 64).astype(np.uint64))
+        bits.append(members)
+    found = np.zeros(len(alone), bool)
     others = np.flatnonzero(~alone[frequent])
-    bits_of_others = [own[others] for own in bits]
+    bits_of_others = [members[others] for members in bits]
     for term in range(len(frequent)):
-        since = 0 if alone[frequent[term]] else int(np.searchsorted(others, term, side="right"))
-        positive, negative = (np.bitwise_count(own[since:] & whole[term]).sum(1, dtype=np.int64) for own, whole in zip(bits_of_others, bits))
-        of = [int(np.bitwise_count(whole[term]).sum()) for whole in bits] if alone[frequent[term]] else total
-        telling = (positive + negative >= MIN_PAIR_TEXTS) & (_difference(positive, negative, *of) >= MIN_PAIR_DIFFERENCE)
+        known = alone[frequent[term]]
+        since = 0 if known else int(np.searchsorted(others, term, side="right"))
+        positive, negative = (np.bitwise_count(own[since:] & members[term]).sum(1, dtype=np.int64) for own, members in zip(bits_of_others, bits))
+        of = [int(np.bitwise_count(members[term]).sum()) if known else len(own) for members, own in zip(bits, chosen)]
+        telling = (positive + negative >= least) & (_difference(positive, negative, *of) >= MIN_PAIR_DIFFERENCE)
         found[frequent[others[since:][telling]]] = True
         found[frequent[term]] |= telling.any()
     return found
@@ -122,7 +130,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, rou
     in_texts, in_positive = np.bincount(terms, minlength=size), np.bincount(terms[labels[owner] == 1], minlength=size)
     positive, negative = int((labels == 1).sum()), int((labels == 0).sum())
     known = (in_texts >= MIN_TEXTS) & (_difference(in_positive, in_texts - in_positive, positive, negative) >= MIN_DIFFERENCE)
-    known |= _meeting_terms(terms, owner, labels, known, in_texts)
+    known |= _meeting_terms(terms, owner, labels, known)
     kept = known[terms]
     used, columns = np.unique(terms[kept], return_inverse=True)
     owner = owner[kept]
@@ -173,7 +181,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     order = F.xxhash64("_id")
     chosen = [known.filter(F.col("label") == value).orderBy(order, "_id").limit(sample_per_class) for value in (0, 1)]
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen[0].unionAll(chosen[1])), "_id")
-    rows = texts.select("label", "text").mapInArrow(_sampled_terms, "label int, terms binary").toPandas()
+    rows = texts.select("label", "text").mapInArrow(_sampled_terms, "label int, terms binary").orderBy(F.crc32("terms"), "terms").toPandas()
     targets = rows["label"].to_numpy()
     if len(set(targets.tolist())) < 2:
         size = 1 << TERM_BITS
