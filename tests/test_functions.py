@@ -65,3 +65,5 @@ def test_custom_range_and_bad_dates():
     assert cur.start == datetime(2024, 12, 2)
     with pytest.raises(ValueError):
         resolve_range("custom", as_of, start="not a date")
+    with pytest.raises(ValueError):
+        resolve_range("custom", as_of, start="2024-09-10 garbage")
