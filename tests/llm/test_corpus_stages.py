@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from shopscope.llm import decontaminate
+from shopscope.llm.tokens import default_tokenizer
 from tests.llm.test_corpus import _sentence
 
 
@@ -32,3 +35,19 @@ def test_passages_are_cut_from_the_text_they_are_in(spark):
     found = decontaminate.find_benchmark_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
     cut = {text: text.replace(passage, "") for text in (early, late)}
     assert _rows(decontaminate.remove_passages(docs, found)) == sorted([(None, cut[early]), (1, cut[early]), (1, cut[late]), (1, clean), (2, clean), (None, None)], key=str)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    rng = random.Random(12)
+    passage = "one two three four five six seven eight nine ten"
+    texts = [_sentence(rng, 120) for _ in range(4)]
+    rows = [(1, texts[0]), (2, texts[0] + " tail"), (3, f"{texts[1]} {passage}."), (4, texts[2] + " password: abcdefghijkl."), (5, "too short"), (6, None), (None, texts[3])]
+    spark.createDataFrame([(i, text, "en", "web", len(text or "")) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    encode = Tokenizer.from_file(default_tokenizer())
+    kept = {1: texts[0], 3: f"{texts[1]} .", 4: texts[2] + " [assign].", None: texts[3]}
+    packed = dict.fromkeys(kept, 0)
+    for piece in pieces:
+        packed[piece["doc_id"]] += piece["length"]
+    assert packed == {i: len(encode.encode(text, add_special_tokens=False).ids) + 1 for i, text in kept.items()}
