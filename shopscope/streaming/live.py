@@ -12,17 +12,16 @@ the parts it touches, so its cost does not grow with the length of the log.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from shopscope.operators import live, presence
 from shopscope.operators.presence import SAMPLE_EVERY_SECONDS, tick_range
 from shopscope.streaming.jobs import start_query
+from shopscope.streaming.sinks import read_parts, replace_parts
 
 #: Ticks in a part. Small parts make live batches cheap; a long log read at once is better cut by day.
 HOUR = 3600 // SAMPLE_EVERY_SECONDS
@@ -33,21 +32,6 @@ CHANGES_SCHEMA = "k bigint, session_id string, change string, last bigint, part
 COUNTS_SCHEMA = "k bigint, active_sessions bigint, part bigint"
 
 
-def _replace_parts(df: DataFrame, path: str, *keys: str) -> None:
-    """Replace the parts that ``df`` has rows for and leave the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-
-
-def _read_parts(spark: SparkSession, path: str, schema: str, parts: Iterable[int]) -> DataFrame:
-    """Only the folders of these parts are listed and read; missing ones are empty."""
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/part={{{','.join(map(str, parts))}}}")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def start_live_presence(hits: DataFrame, output: str, checkpoint: str, part_ticks: int = HOUR, once: bool = True) -> StreamingQuery:
     """Keep the live presence tables below ``output`` current from the stream of tracker requests."""
     spark = hits.sparkSession
@@ -55,19 +39,19 @@ def start_live_presence(hits: DataFrame, output: str, checkpoint: str, part_tick
     def handle(batch: DataFrame, batch_id: int) -> None:
         beats = live.beats_by_tick(batch).persist()
         own = beats.select("*", F.floor(F.col("k") / part_ticks).alias("part"), F.lit(batch_id).cast("bigint").alias("batch"))
-        _replace_parts(own.repartitionByRange("part", "session_id"), f"{output}/beats", "part", "batch")
+        replace_parts(own.repartitionByRange("part", "session_id"), f"{output}/beats", "part", "batch")
         # One number per hour or day that the batch touches.
         touched = sorted(r[0] for r in beats.select(F.explode(live.reached_parts(F.col("k"), part_ticks))).distinct().collect())
         beats.unpersist()
         if not touched:
             return
         # The part before reaches into each part.
-        stored = _read_parts(spark, f"{output}/beats", BEATS_SCHEMA, sorted({p - back for p in touched for back in (0, 1)}))
+        stored = read_parts(spark, f"{output}/beats", BEATS_SCHEMA, sorted({p - back for p in touched for back in (0, 1)}))
         merged = stored.groupBy("session_id", "k").agg(F.max("last").alias("last"))
         stays = live.stays(merged, part_ticks).filter(F.col("part").isin(touched)).persist()
         # A part with changes or counts never loses its last one by more heartbeats, so no old part stays behind.
-        _replace_parts(live.changes(stays, part_ticks).repartitionByRange("part", "k"), f"{output}/changes", "part")
-        _replace_parts(live.counts(stays, part_ticks).repartitionByRange("part"), f"{output}/counts", "part")
+        replace_parts(live.changes(stays, part_ticks).repartitionByRange("part", "k"), f"{output}/changes", "part")
+        replace_parts(live.counts(stays, part_ticks).repartitionByRange("part"), f"{output}/counts", "part")
         stays.unpersist()
 
     return start_query(presence.heartbeats(hits).select("session_id", "ts"), handle, checkpoint, once)
@@ -80,11 +64,11 @@ def presence_changes(spark: SparkSession, output: str, start: datetime, end: dat
     """
     first, last = tick_range(start, end)
     parts = range(first // part_ticks - 1, last // part_ticks + 1)
-    return live.changes_from(_read_parts(spark, f"{output}/changes", CHANGES_SCHEMA, parts), first, last)
+    return live.changes_from(read_parts(spark, f"{output}/changes", CHANGES_SCHEMA, parts), first, last)
 
 
 def live_counts(spark: SparkSession, output: str, start: datetime, end: datetime, part_ticks: int = HOUR) -> DataFrame:
     """Active sessions at each tick from ``start`` to ``end``, zeros included, as known so far."""
     first, last = tick_range(start, end)
-    stored = _read_parts(spark, f"{output}/counts", COUNTS_SCHEMA, range(first // part_ticks, last // part_ticks + 1))
+    stored = read_parts(spark, f"{output}/counts", COUNTS_SCHEMA, range(first // part_ticks, last // part_ticks + 1))
     return presence.on_every_tick(stored.select("k", "active_sessions"), first, last)
