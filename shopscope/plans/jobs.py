@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import customers, faults, funnel, geo, history, identity, kpis, merchandise, payments, presence, profiles, repurchase, risk_model, trends
+from shopscope.operators import customers, faults, funnel, geo, history, identity, kpis, merchandise, migration, payments, presence, profiles, repurchase, risk_model, sessions, trends
 from shopscope.plans.load import write_table
 from shopscope.plans.store import Store, month_start, report_as_of, report_current, report_periods
 from shopscope.session import run_folder
@@ -207,6 +207,12 @@ def rfm_segments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return customers.rfm_segments(rfm_customers(spark, location, as_of))
 
 
+def segment_migration(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """How customers move between the RFM segments from month to month."""
+    at = report_as_of(spark, as_of)
+    return migration.segment_migration(Store(spark, location).facts(), history_start(at), month_start(at).date())
+
+
 def customer_profiles(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """One profile per identifiable customer: contact, history, segment and favourite product."""
     store = Store(spark, location)
@@ -360,6 +366,11 @@ def session_funnel_summary(spark: SparkSession, location: str) -> DataFrame:
     return funnel.session_funnel_summary(Store(spark, location).full_funnel_log())
 
 
+def tracker_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """The written table of measured visitor sessions, for stores without visitor statistics."""
+    return write_table(sessions.tracker_sessions(Store(spark, location).tracker_hits()), "tracker_sessions")
+
+
 def session_presence(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Sessions with a heartbeat in the 300 seconds up to the as-of time."""
     beats = presence.heartbeats(Store(spark, location).tracker_hits())

@@ -886,6 +886,41 @@ counts AS (
 SELECT p.day, p."range", CAST(s.step AS INTEGER) AS step, s.event_type, coalesce(c.sessions, 0) AS sessions
 FROM past p CROSS JOIN steps s LEFT JOIN counts c ON c.day = p.day AND c."range" = p."range" AND c.step = s.step"""
 
+SEGMENT_MIGRATION_SQL = _with(FACTS_CTE) + """,
+month_ends AS (
+  SELECT CAST(m AS DATE) AS month, m + INTERVAL 1 MONTH - INTERVAL 1 SECOND AS as_of
+  FROM range(TIMESTAMP '2022-12-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(m)
+),
+per_customer AS (
+  SELECT month, customer_key, count(*) AS n, date_diff('day', CAST(max(created_at) AS DATE), CAST(any_value(as_of) AS DATE)) AS recency,
+         greatest(coalesce(sum(net), 0), 0) AS monetary
+  FROM month_ends JOIN facts ON created_at <= as_of GROUP BY 1, 2
+),
+segments AS (
+  SELECT month, customer_key, monetary,
+         CASE WHEN n >= 3 AND recency <= 60 THEN 'champions' WHEN n >= 2 AND recency <= 120 THEN 'loyal'
+              WHEN n = 1 AND recency <= 30 THEN 'new_customers' WHEN n = 1 AND recency <= 90 THEN 'promising'
+              WHEN n >= 2 AND recency > 120 THEN 'at_risk' ELSE 'lost' END AS segment
+  FROM per_customer
+)
+SELECT a.month, coalesce(b.segment, 'none') AS from_segment, a.segment AS to_segment, count(*) AS customers, CAST(sum(a.monetary) AS DECIMAL(38,8)) AS revenue
+FROM segments a LEFT JOIN segments b ON b.month = a.month - INTERVAL 1 MONTH AND b.customer_key IS NOT DISTINCT FROM a.customer_key
+WHERE a.month >= DATE '2023-01-01' GROUP BY 1, 2, 3"""
+
+TRACKER_SESSIONS_SQL = _with(HITS_CTE) + """,
+own AS (
+  SELECT regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id, id, action, page_url,
+         date_trunc('second', timezone('UTC', received_at)) AS ts
+  FROM tracker_hits WHERE NOT (action = 'page_view' AND is_admin)
+),
+gaps AS (SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY session_id ORDER BY ts, id), ts) AS gap FROM own WHERE session_id <> ''),
+depth AS (SELECT v.session_id, max(s.step) AS step FROM validated v JOIN steps s USING (event_type) WHERE reject_reason IS NULL GROUP BY 1)
+SELECT g.session_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) FILTER (WHERE action = 'page_view') AS page_views,
+       (array_agg(page_url ORDER BY ts, id) FILTER (WHERE action = 'page_view'))[1] AS landing_url,
+       coalesce(sum(gap) FILTER (WHERE gap <= 300), 0) AS active_seconds, count(*) FILTER (WHERE action = 'page_view') <= 1 AS is_bounce,
+       CAST(coalesce(any_value(d.step), 0) AS INTEGER) AS deepest_step
+FROM gaps g LEFT JOIN depth d USING (session_id) GROUP BY 1"""
+
 DAILY_SALES_STREAM_SQL = _with(FACTS_CTE) + """
 SELECT CAST(created_at AS DATE) AS day,
        CAST(greatest(coalesce(sum(total), 0) - sum(refund), 0) AS DECIMAL(38,8)) AS sales, count(*) AS orders
@@ -913,6 +948,9 @@ REFERENCE_SQL.update({
     "session_funnel_summary": SESSION_FUNNEL_SUMMARY_SQL,
     "live_count_series": LIVE_COUNT_SERIES_SQL,
     "kpi_history": KPI_HISTORY_SQL,
+    "segment_migration": SEGMENT_MIGRATION_SQL,
+    "tracker_sessions": TRACKER_SESSIONS_SQL,
+    "customer_lifetime_stream": CUSTOMER_LIFETIME_SQL,
     "funnel_history": FUNNEL_HISTORY_SQL,
     "presence_changes": PRESENCE_CHANGES_SQL,
     "daily_sales_stream": DAILY_SALES_STREAM_SQL,
