@@ -27,6 +27,7 @@ from shopscope.functions.numeric import MONEY_SUM
 from shopscope.functions.periods import Period, current_period
 from shopscope.operators import customers, funnel, geo, kpis, merchandise, payments, presence
 from shopscope.plans.store import Store, report_as_of, report_periods
+from shopscope.session import run_folder
 from shopscope.sources.published import Entries
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -211,8 +212,12 @@ def materialize_reports(
 
 
 def legacy_store_reports(spark: SparkSession, location: str, as_of=None, range_name=None) -> DataFrame:
-    """Order reports of a store that has only the legacy post tables, one row per report row."""
+    """Order reports of a store that has only the legacy post tables, one row per report row.
+
+    The orders are written first, so the post tables are read for them once and not by every report.
+    """
     store = Store(spark, location, tables="", layout="legacy")
+    store.write_orders(run_folder(spark, "legacy_store_reports"))
     periods, at = report_periods(spark, as_of, range_name), report_as_of(spark, as_of)
     period, facts = current_period(periods), store.facts()
     reports = {

@@ -120,6 +120,14 @@ class Store:
             )
         return self._memo("facts", lambda: facts_ops.order_facts(self.orders()))
 
+    def write_orders(self, folder: str) -> None:
+        """Write the orders and their facts below a new folder; what this store builds afterwards reads them there."""
+        self.orders().write.parquet(f"{folder}/orders")
+        key = "legacy_orders" if self.layout == "legacy" else "orders"
+        self._cache[key] = self.spark.read.schema(orders.ORDERS_SCHEMA).parquet(f"{folder}/orders")
+        write_facts(facts_ops.order_facts(self._cache[key]), f"{folder}/order_facts")
+        self._cache["facts"] = self.spark.read.schema(FACTS_SCHEMA).parquet(f"{folder}/order_facts").drop("month")
+
     def share_facts(self) -> DataFrame:
         """Persist the facts and the customer rollup so several reports reuse them."""
         if not self._shared:

@@ -62,7 +62,9 @@ def test_reports_on_the_legacy_layout(spark, tmp_path):
     location = data_dir("sf0.001")
     for name in ("store_posts", "post_meta", "line_items", "line_item_meta", "shop_users"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{location}/{name}.parquet")
-    every = rows(report.legacy_store_reports(spark, str(tmp_path)))
+    reports = report.legacy_store_reports(spark, str(tmp_path))
+    assert "_order_total" not in reports._jdf.queryExecution().optimizedPlan().toString(), "reports read the written orders"
+    every = rows(reports)
     spark.conf.set(LAYOUT_SETTING, "legacy")
     try:
         sales = {r["period"]: r for r in jobs.sales_kpis(spark, str(tmp_path)).collect()}
