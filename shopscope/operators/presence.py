@@ -82,13 +82,13 @@ def tick_range(start: datetime, end: datetime, every: int = SAMPLE_EVERY_SECONDS
 
 
 def on_every_tick(counts: DataFrame, first: int, last: int, every: int = SAMPLE_EVERY_SECONDS) -> DataFrame:
-    """``tick, active_sessions`` in order, from counts per tick number ``k``; missing ticks count zero."""
+    """``tick`` and the counts in order, from counts per tick number ``k``; missing ticks count zero."""
     grid = counts.sparkSession.range(first, last + 1).withColumnRenamed("id", "k")
     return (
         grid.join(counts, "k", "left")
         .select(
             F.timestamp_seconds(F.col("k") * every).alias("tick"),
-            F.coalesce("active_sessions", F.lit(0).cast("bigint")).alias("active_sessions"),
+            *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts.columns if c != "k"],
         )
         .orderBy("tick")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.functions.periods import PRESET_RANGES, resolve_range
 from shopscope.operators import facts as facts_ops
-from shopscope.operators import customers, faults, funnel, geo, history, identity, kpis, merchandise, migration, payments, presence, profiles, repurchase, risk_model, sessions, trends
+from shopscope.operators import customers, faults, funnel, geo, history, identity, kpis, merchandise, migration, payments, presence, profiles, repurchase, restatements, risk_model, sessions, trends
 from shopscope.plans.load import write_table
 from shopscope.plans.store import Store, month_start, report_as_of, report_current, report_periods
 from shopscope.session import run_folder
@@ -156,6 +156,12 @@ def monthly_sales(spark: SparkSession, location: str) -> DataFrame:
     return trends.monthly_sales(store.facts(), store.lifetime())
 
 
+def sales_restatements(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Each month's net sales as known at its own end and at every later month's end."""
+    at = report_as_of(spark, as_of)
+    return restatements.sales_restatements(Store(spark, location).raw("shop_orders"), history_start(at), month_start(at).date())
+
+
 def refund_lag(spark: SparkSession, location: str) -> DataFrame:
     """Refund counts and amounts by days between order and refund."""
     store = Store(spark, location)

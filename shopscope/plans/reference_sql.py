@@ -825,6 +825,23 @@ counts AS (SELECT k, count(DISTINCT session_id) AS n FROM hit_ticks GROUP BY k)
 SELECT make_timestamp(t.k * 20 * 1000000) AS tick, coalesce(c.n, 0) AS active_sessions
 FROM ticks t LEFT JOIN counts c USING (k) ORDER BY tick"""
 
+LIVE_FUNNEL_SQL = _with(HITS_CTE) + """,
+seen AS (
+  SELECT 'active_sessions' AS signal, regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id, received_at AS seen_at FROM hits WHERE action = 'heartbeat'
+  UNION ALL SELECT event_type, session_id, created_at FROM validated WHERE reject_reason IS NULL
+),
+seconds AS (SELECT DISTINCT signal, session_id, epoch(date_trunc('second', seen_at))::BIGINT AS s FROM seen WHERE session_id <> ''),
+ticked AS (
+  SELECT signal, session_id, unnest(range(CAST(ceil(s / 20.0) AS BIGINT), CAST(floor((s + 300) / 20.0) AS BIGINT) + 1)) AS k FROM seconds
+),
+counts AS (SELECT k, signal, count(DISTINCT session_id) AS n FROM ticked GROUP BY k, signal)
+SELECT make_timestamp(t.k * 20 * 1000000) AS tick, """ + ", ".join(
+    f"CAST(coalesce(sum(n) FILTER (WHERE signal = '{signal}'), 0) AS BIGINT) AS {signal}"
+    for signal in ["active_sessions", "view_session", "add_to_cart", "begin_checkout", "add_shipping_info", "add_payment_info", "purchase"]
+) + """
+FROM range(CAST(epoch(TIMESTAMP '2024-12-01 00:00:00') AS BIGINT) // 20, CAST(epoch(TIMESTAMP '2024-12-31 23:59:40') AS BIGINT) // 20 + 1) t(k)
+LEFT JOIN counts c USING (k) GROUP BY t.k"""
+
 # Each tick's latest heartbeat per present session, compared with the tick before.
 PRESENCE_CHANGES_SQL = """
 WITH beats AS (
@@ -907,6 +924,30 @@ SELECT a.month, coalesce(b.segment, 'none') AS from_segment, a.segment AS to_seg
 FROM segments a LEFT JOIN segments b ON b.month = a.month - INTERVAL 1 MONTH AND b.customer_key IS NOT DISTINCT FROM a.customer_key
 WHERE a.month >= DATE '2023-01-01' GROUP BY 1, 2, 3"""
 
+# The facts of every month end from the rows known by then, one month end after the other.
+SALES_RESTATEMENTS_SQL = """
+WITH month_ends AS (SELECT CAST(m AS DATE) AS month_end FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(m)),
+known AS (
+  SELECT * FROM (
+    SELECT e.month_end, o.id, o.type, o.status, o.parent_order_id, o.total_amount, CAST(date_trunc('month', timezone('UTC', o.date_created_gmt)) AS DATE) AS month,
+           row_number() OVER (PARTITION BY e.month_end, o.id ORDER BY
+             date_updated_gmt DESC NULLS LAST, total_amount DESC NULLS LAST, status DESC NULLS LAST,
+             type DESC NULLS LAST, parent_order_id DESC NULLS LAST, date_created_gmt DESC NULLS LAST) AS rn
+    FROM month_ends e JOIN shop_orders o ON o.date_updated_gmt IS NULL OR timezone('UTC', o.date_updated_gmt) < e.month_end + INTERVAL 1 MONTH)
+  WHERE rn = 1
+),
+refunds AS (SELECT month_end, parent_order_id AS id, sum(abs(total_amount)) AS refund FROM known WHERE type = 'shop_order_refund' GROUP BY 1, 2),
+sums AS (
+  SELECT m.month_end AS month, e.month_end, CAST(coalesce(sum(k.total_amount), 0) AS DECIMAL(38,8)) AS gross, CAST(coalesce(sum(r.refund), 0) AS DECIMAL(38,8)) AS refunds,
+         count(k.id) AS orders
+  FROM month_ends m JOIN month_ends e ON e.month_end >= m.month_end
+  LEFT JOIN known k ON k.month_end = e.month_end AND k.month = m.month_end AND k.type = 'shop_order' AND k.status IN ('wc-completed', 'wc-processing', 'wc-on-hold', 'wc-refunded')
+  LEFT JOIN refunds r ON r.month_end = e.month_end AND r.id = k.id GROUP BY 1, 2
+)
+SELECT month, last_day(month_end) AS known_at, gross, refunds, greatest(gross - refunds, 0) AS sales, orders,
+       greatest(gross - refunds, 0) - lag(greatest(gross - refunds, 0)) OVER (PARTITION BY month ORDER BY month_end) AS restated
+FROM sums"""
+
 TRACKER_SESSIONS_SQL = _with(HITS_CTE) + """,
 own AS (
   SELECT regexp_replace(lower(session_id), '[^a-z0-9_-]', '', 'g') AS session_id, id, action, page_url,
@@ -950,6 +991,8 @@ REFERENCE_SQL.update({
     "kpi_history": KPI_HISTORY_SQL,
     "segment_migration": SEGMENT_MIGRATION_SQL,
     "tracker_sessions": TRACKER_SESSIONS_SQL,
+    "sales_restatements": SALES_RESTATEMENTS_SQL,
+    "live_funnel": LIVE_FUNNEL_SQL,
     "customer_lifetime_stream": CUSTOMER_LIFETIME_SQL,
     "funnel_history": FUNNEL_HISTORY_SQL,
     "presence_changes": PRESENCE_CHANGES_SQL,
