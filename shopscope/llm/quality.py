@@ -35,6 +35,8 @@ STOPS = (
 #: The end of a sentence, with any closing quotation marks or brackets. A line without one is
 #: not prose; a line that breaks off in its last sentence still is.
 SENTENCE_END = rf"""[{STOPS}]["'”’»)\]」』]*(?:[\x20\x09-\x0D]|$)"""
+#: A line break, unless it only wraps a sentence: after 40 characters or more that don't end one, before a small letter.
+LINE_BREAK = rf"\n(?!(?<=[^\n]{{39}}[^{STOPS}\r\n]\r?\n)\p{{Ll}})"
 #: Characters of scripts that end sentences with a space alone.
 WITHOUT_STOPS = r"[\p{IsThai}\p{IsLao}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}]"
 #: Separators of menus and breadcrumbs; two of them make a line navigation.
@@ -119,6 +121,7 @@ def line_fails(line: Column) -> Column:
 def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = MAX_LOST_SHARE) -> DataFrame:
     """Counts, cleaned text and verdict for every row of ``docs``, whose columns stay.
 
+    A sentence wrapped over several lines is judged as one line, so prose of a fixed width is not taken for fragments.
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, lost_share,
     clean_text, kept``. Lines that fail a rule or repeat an earlier line are lost; a text without such lines
     stays as it is, the others are joined again without blank lines. Null counts as an empty
@@ -127,22 +130,26 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     visible = lambda t: F.translate(t, " \t\n\x0b\x0c\r", "")
     total = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + F.length(line))
-    split = docs.withColumn("_tokens", words(F.col(text_col))).withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: visible(line) != ""))
+    lines = lambda end: F.filter(F.split(text, end), lambda line: visible(line) != "")
+    split = docs.withColumn("_tokens", words(F.col(text_col))).withColumn("_lines", lines(LINE_BREAK))
     counted = with_repeated_words(split, "_tokens", "n_repeat_words").withColumns({
         "n_words": F.size("_tokens").cast("long"),
         "word_chars": F.length(visible(text)).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
         "_distinct": F.array_distinct("_lines"),
+        "_wrapped": F.when(F.exists("_lines", lambda line: F.contains(line, F.lit("\n"))), lines("\n")),
+    })
+    repeats = lambda lines, distinct: (F.size(lines) - F.size(distinct)).cast("long")
+    cleaned = counted.withColumns({
+        "n_dup_lines": F.when(F.col("_wrapped").isNull(), repeats("_lines", "_distinct")).otherwise(repeats("_wrapped", F.array_distinct("_wrapped"))),
+        "_kept": F.filter("_distinct", lambda line: ~line_fails(line)),
     })
-    cleaned = counted.withColumn("n_dup_lines", (F.size("_lines") - F.size("_distinct")).cast("long")).withColumn(
-        "_kept", F.filter("_distinct", lambda line: ~line_fails(line))
-    )
     judged = cleaned.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
         "lost_share": F.coalesce(1 - F.try_divide(total("_kept"), total("_lines")), F.lit(0.0)),
         "clean_text": F.when(F.size("_kept") == F.size("_lines"), F.col(text_col)).otherwise(F.array_join("_kept", "\n")),
     })
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost)).drop("_tokens", "_lines", "_distinct", "_kept")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost)).drop("_tokens", "_lines", "_distinct", "_wrapped", "_kept")
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
