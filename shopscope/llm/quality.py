@@ -52,22 +52,21 @@ DECORATED = r"[^\x20\x09-\x0D](?:[#*$%&|<>]{2,}|!{2,})(?=[\x20\x09-\x0D]|$)"
 
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
 def _packed_windows(tokens: Column, size: int) -> Column:
     """A number per run of ``size`` words: its hash, with its position in the lowest bits.
 
-    Sorted, equal runs are neighbours. The position takes only the bits that it needs, so that
-    long texts keep enough of the hash.
+    Sorted, equal runs are neighbours. The column ``_high`` has the bits that are left to the hash: the position
+    takes only those that it needs, so that long texts keep enough of the hash.
     """
     n = F.size(tokens)
-    bits = F.length(F.bin(n)).cast("int")
     places = F.when(n >= size, F.sequence(F.lit(0), n - size)).otherwise(F.array().cast("array<int>"))
 
     def packed(place: Column) -> Column:
         run = F.xxhash64(*[F.get(tokens, place + k) for k in range(size)])
-        return F.call_function("shiftleft", F.call_function("shiftright", run, bits), bits).bitwiseOR(place.cast("long"))
+        return run.bitwiseAND(F.col("_high")).bitwiseOR(place.cast("long"))
 
     return F.sort_array(F.transform(places, packed))
 
@@ -78,10 +77,10 @@ def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) ->
     Runs are equal if their shortened hashes are. The longer a text, the shorter these hashes: above
     ``HASHED_WORDS`` words, runs with equal hashes are sorted by their words and compared word by word.
     """
-    bits = F.length(F.bin(F.size(tokens))).cast("int")
-    place = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+    high = F.call_function("shiftleft", F.lit(-1).cast("long"), F.length(F.bin(F.size(tokens))).cast("int"))
+    place = lambda key: key.bitwiseAND(F.bitwise_not("_high"))
     run = lambda key: [F.get(tokens, place(key) + k) for k in range(size)]
-    same_hash = lambda a, b: F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
+    same_hash = lambda a, b: a.bitwiseXOR(b).bitwiseAND(F.col("_high")) == 0
     same_words = lambda a, b: F.array(*run(a)) == F.array(*run(b))
 
     def beside_equal(keys: str, same: Callable[[Column, Column], Column]) -> Column:
@@ -91,14 +90,15 @@ def with_repeated_words(df: DataFrame, tokens: str, name: str, size: int = 3) ->
     long_text = F.size(tokens) > HASHED_WORDS
     by_words = F.transform(F.array_sort(F.transform("_alike", lambda key: F.struct(F.array(*run(key)).alias("run"), key.alias("key")))), lambda s: s["key"])
     covered = F.flatten(F.transform("_repeated", lambda key: F.array(*[place(key) + k for k in range(size)])))
-    # Arrays are columns of their own, so that they are built once and not for each element.
+    # Arrays and the mask are columns of their own, so that they are built once and not for each element.
     return (
-        df.withColumn("_windows", _packed_windows(F.col(tokens), size))
+        df.withColumn("_high", high)
+        .withColumn("_windows", _packed_windows(F.col(tokens), size))
         .withColumn("_alike", beside_equal("_windows", same_hash))
         .withColumn("_sorted", F.when(long_text, by_words))
         .withColumn("_repeated", F.when(long_text, beside_equal("_sorted", same_words)).otherwise(F.col("_alike")))
         .withColumn(name, F.size(F.array_distinct(covered)).cast("long"))
-        .drop("_windows", "_alike", "_sorted", "_repeated")
+        .drop("_high", "_windows", "_alike", "_sorted", "_repeated")
     )
 
 
@@ -128,14 +128,13 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text: no words, not kept. Columns of these names in ``docs`` are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    visible = lambda t: F.translate(t, " \t\n\x0b\x0c\r", "")
     total = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + F.length(line))
-    lines = lambda end: F.filter(F.split(text, end), lambda line: visible(line) != "")
+    lines = lambda end: F.filter(F.split(text, end), lambda line: F.ltrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
     split = docs.withColumn("_tokens", words(F.col(text_col))).withColumn("_lines", lines(LINE_BREAK))
     counted = with_repeated_words(split, "_tokens", "n_repeat_words").withColumns({
         "n_words": F.size("_tokens").cast("long"),
-        "word_chars": F.length(visible(text)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "word_chars": F.length(F.array_join("_tokens", "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "_distinct": F.array_distinct("_lines"),
         "_wrapped": F.when(F.exists("_lines", lambda line: F.contains(line, F.lit("\n"))), lines("\n")),
     })
