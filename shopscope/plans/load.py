@@ -21,11 +21,14 @@ from shopscope.session import run_folder
 AMOUNTS = {"orders": "total", "order_items": "line_total", "products": "price", "order_facts": "net", "item_facts": "line_total"}
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write one canonical table to a fresh folder and return the written table."""
+def write_table(df: DataFrame, name: str, schema: str | None = None) -> DataFrame:
+    """Write one table to a fresh folder and return the written table.
+
+    ``schema`` is needed for tables that aren't part of a load.
+    """
     path = f"{run_folder(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(LOADED_SCHEMAS[name]).parquet(path)
+    return df.sparkSession.read.schema(schema or LOADED_SCHEMAS[name]).parquet(path)
 
 
 def load_tables(spark: SparkSession, location: str, folder: str, layout: str | None = None) -> Store:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 
 from shopscope.plans import jobs, load, report, stream_jobs
-from shopscope.plans.store import LAYOUT_SETTING, TABLES_SETTING, Store
+from shopscope.plans.store import LAYOUT_SETTING, LOADED_SCHEMAS, TABLES_SETTING, Store
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -58,6 +59,13 @@ def test_load_summary_repeats(spark):
     assert counts["funnel_log"] == stream_jobs.funnel_log_table(spark, location).count()
 
 
+def test_a_load_writes_every_table_it_declares(spark, tmp_path):
+    location = data_dir("sf0.001")
+    load.load_tables(spark, location, f"{tmp_path}/tables")
+    assert set(os.listdir(tmp_path / "tables")) == set(LOADED_SCHEMAS)
+    assert jobs.tracker_sessions(spark, location).count() > 0
+
+
 def test_reports_on_the_legacy_layout(spark, tmp_path):
     location = data_dir("sf0.001")
     for name in ("store_posts", "post_meta", "line_items", "line_item_meta", "shop_users"):
