@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
 from shopscope.plans import jobs, load, report, stream_jobs
 from shopscope.plans.store import LAYOUT_SETTING, LOADED_SCHEMAS, TABLES_SETTING, Store
+from shopscope.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -66,6 +68,22 @@ def test_a_load_writes_every_table_it_declares(spark, tmp_path):
     assert jobs.tracker_sessions(spark, location).count() > 0
 
 
+def test_load_summary_of_a_new_store(spark, tmp_path):
+    # Two orders of a store, made up for the test; nothing else is in its tables yet.
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sold = spark.sql(
+        "select id, 'shop_order' type, status, total total_amount, timestamp'2024-05-01 10:00:00' date_created_gmt"
+        " from values (1L, 'wc-completed', 12.5BD), (2L, 'wc-cancelled', 4BD) as t(id, status, total)"
+    )
+    sold.write.mode("append").parquet(f"{tmp_path}/shop_orders.parquet")
+    got = {r["table_name"]: (r["rows"], r["amount"]) for r in load.store_load(spark, str(tmp_path)).collect()}
+    assert got == {
+        "orders": (2, Decimal("16.5")), "order_items": (0, 0), "products": (0, 0), "visits": (0, None), "funnel_log": (0, None),
+        "order_facts": (1, Decimal("12.5")), "item_facts": (0, 0),
+    }
+
+
 def test_reports_on_the_legacy_layout(spark, tmp_path):
     location = data_dir("sf0.001")
     for name in ("store_posts", "post_meta", "line_items", "line_item_meta", "shop_users"):
