@@ -38,6 +38,15 @@ def test_normalisation(spark):
     assert [tuple(r) for r in got] == [("ab.c@x.org", "sess-1id", "EG"), (None, "", "OTHER"), ("", "", "OTHER")]
 
 
+def test_clean_tokens_are_matched_and_only_others_rewritten(spark):
+    # Tokens made up for the test; the third ends in a line break.
+    df = spark.createDataFrame([("a-1_x",), ("A-1",), ("abc\n",), ("\u00c4B c",), ("",), (None,)], "s string")
+    tokens = df.select(normalise_token(F.col("s")))
+    assert [r[0] for r in tokens.collect()] == ["a-1_x", "a-1", "abc", "bc", "", ""]
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RLIKE") < plan.index("regexp_replace")
+
+
 def test_flags(spark):
     df = spark.createDataFrame([("EG",), ("OTHER",), ("eg",), ("E",)], "code string")
     got = [r[0] for r in df.select(flag_emoji(F.col("code"))).collect()]
